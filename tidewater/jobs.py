@@ -9,12 +9,24 @@ folder that is specific to ``source_dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater import schemas
+from tidewater.operators import approximate as approx
+from tidewater.operators.sampling import stratified_sample
+from tidewater.plans import arrival_reports as ar
 from tidewater.plans import dimensions as dims
+from tidewater.plans import fact_reports as fr
+from tidewater.plans import news_reports as nr
+from tidewater.plans import quality
+from tidewater.plans import raw_checks as rc
+from tidewater.plans import releases
 from tidewater.plans import fact as fact_plans
+from tidewater.plans.article_groups import article_identity_groups as _identity_groups
+from tidewater.plans.incremental import load_month
 from tidewater.plans.lake import RawInputs, build_lake, resume_build
 from tidewater.session import lake_root
+from tidewater.functions import sas_day_to_date
 from tidewater.sources import raw
 from tidewater.sources.labels import label_entries, label_split_pieces
 from tidewater.sources.lake import read_table, write_table
@@ -170,3 +182,203 @@ def label_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def label_split_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     return label_split_pieces(entries(spark, source_dir))
+
+
+# Reports over the arrival, traveller and demographics dimensions.
+
+def arrivals_per_day_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.arrivals_per_day_port(arrival_dimension(spark, source_dir))
+
+
+def arrivals_by_visa_and_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.arrivals_by_visa_and_mode(
+        arrival_dimension(spark, source_dir), dims.visa_dimension(spark), travel_mode_dimension(spark, source_dir)
+    )
+
+
+def arrivals_by_citizenship(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.arrivals_by_citizenship(arrival_dimension(spark, source_dir), entries(spark, source_dir))
+
+
+def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.stay_length_by_visa(arrival_dimension(spark, source_dir))
+
+
+def open_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.open_stays(arrival_dimension(spark, source_dir))
+
+
+def arrivals_by_destination_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.arrivals_by_destination_state(arrival_dimension(spark, source_dir), state_dimension(spark, source_dir))
+
+
+def traveller_age_gender_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.traveller_age_gender_mix(traveller_dimension(spark, source_dir))
+
+
+def busiest_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.busiest_flights(arrival_dimension(spark, source_dir))
+
+
+def monthly_port_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.monthly_port_change(arrival_dimension(spark, source_dir))
+
+
+def rolling_week_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.rolling_week_arrivals(arrival_dimension(spark, source_dir))
+
+
+def port_rank_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.port_rank_by_month(arrival_dimension(spark, source_dir))
+
+
+def port_state_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.port_state_mismatch(arrival_dimension(spark, source_dir), port_dimension(spark, source_dir))
+
+
+def unknown_port_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    e = entries(spark, source_dir)
+    return ar.unknown_port_codes(arrival_dimension(spark, source_dir), dims.port_dimension(e), e)
+
+
+def state_demographic_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.state_demographic_summary(demographics_dimension(spark, source_dir))
+
+
+def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.preview_rows(arrival_dimension(spark, source_dir), n=20)
+
+
+def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
+    stays = ar._stays(arrival_dimension(spark, source_dir))
+    q = approx.approx_quantiles(stays, ["imm_visa"], "stay_days", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
+    return q.select("imm_visa", F.col("n").alias("stays"), "p50", "p90", "p99")
+
+
+def approx_top_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.frequent_values(arrival_dimension(spark, source_dir), "imm_airline", 0.01)
+
+
+def stratified_arrival_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stratified_sample(arrival_dimension(spark, source_dir), ["imm_port"], ["imm_main_cic_id"], 0.01, seed=7)
+
+
+# Reports over the news dimension and the raw article metadata.
+
+def news_training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nr.news_training_labels(news_dimension(spark, source_dir))
+
+
+def latest_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nr.latest_articles(news_dimension(spark, source_dir))
+
+
+def articles_per_day_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nr.articles_per_day_source(news_dimension(spark, source_dir))
+
+
+def covid_title_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nr.covid_title_share_by_month(news_dimension(spark, source_dir))
+
+
+def articles_missing_fields_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return nr.articles_missing_fields_by_year(raw.article_metadata(spark, source_dir))
+
+
+def article_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _identity_groups(raw.article_metadata(spark, source_dir))
+
+
+def news_release_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return releases.release_diff(
+        news_dimension(spark, source_dir), dims.news_dimension(raw.article_updates(spark, source_dir))
+    )
+
+
+def upsert_news_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the first release into the lake's news table, then merge the later one in place."""
+    root = lake_root(spark, source_dir)
+    write_table(news_dimension(spark, source_dir), root, schemas.NEWS)
+    update = dims.news_dimension(raw.article_updates(spark, source_dir))
+    return releases.upsert_news_table(spark, root, update)
+
+
+# Checks on the raw tables.
+
+def arrival_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rc.duplicate_key_rows(raw.arrival_records(spark, source_dir), "cicid")
+
+
+def article_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rc.duplicate_key_rows(raw.article_metadata(spark, source_dir), "cord_uid")
+
+
+def distinct_port_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rc.distinct_values(raw.arrival_records(spark, source_dir), "i94port")
+
+
+def late_filed_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rc.late_filed_arrivals(raw.arrival_records(spark, source_dir))
+
+
+def approx_distinct_travellers_port_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = raw.arrival_records(spark, source_dir).select(
+        sas_day_to_date("arrdate").alias("arrival_date"), "i94port", "cicid"
+    ).where(F.col("arrival_date").isNotNull())
+    return approx.approx_distinct(rows, ["arrival_date", "i94port"], "cicid", "travellers")
+
+
+def _write_quarantine(spark: SparkSession, source_dir: str, name: str, bad: DataFrame) -> DataFrame:
+    path = f"{lake_root(spark, source_dir)}/quarantine/{name}"
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
+
+
+def quarantine_bad_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    codes = dims.block_entries(entries(spark, source_dir), dims.PORT_BLOCK)
+    bad, _good = rc.quarantine_arrivals(raw.arrival_records(spark, source_dir), codes)
+    return _write_quarantine(spark, source_dir, "arrival_records", bad)
+
+
+def quarantine_bad_articles(spark: SparkSession, source_dir: str) -> DataFrame:
+    bad, _good = rc.quarantine_articles(raw.article_metadata(spark, source_dir))
+    return _write_quarantine(spark, source_dir, "article_metadata", bad)
+
+
+# Reports over the fact.
+
+def travel_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fr.travel_spread(fact(spark, source_dir), state_dimension(spark, source_dir), travel_mode_dimension(spark, source_dir))
+
+
+def traveller_article_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fr.traveller_article_exposure(fact(spark, source_dir))
+
+
+def notifications_per_port_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fr.notifications_per_port_day(fact(spark, source_dir))
+
+
+# The built lake: checks and descriptions.
+
+def check_lake_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the lake, check its nine dimensions, and fail after reporting if any check failed."""
+    root = built_lake(spark, source_dir)
+    return quality.require_passed(quality.check_lake(spark, root, raw_inputs(spark, source_dir)))
+
+
+def profile_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.profile_lake(spark, built_lake(spark, source_dir))
+
+
+def lake_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.lake_inventory(spark, built_lake(spark, source_dir))
+
+
+def fact_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.referential_integrity(spark, built_lake(spark, source_dir))
+
+
+def load_arrival_month(spark: SparkSession, source_dir: str, year: int = 2016, month: int = 4) -> DataFrame:
+    """Rebuild one (year, month) partition of the arrival table from that month's rows."""
+    return load_month(spark, lake_root(spark, source_dir), raw.arrival_records(spark, source_dir), year, month)

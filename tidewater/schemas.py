@@ -17,6 +17,7 @@ _TYPES = {
     "float": T.FloatType(),
     "double": T.DoubleType(),
     "date": T.DateType(),
+    "boolean": T.BooleanType(),
 }
 
 
