@@ -2,7 +2,7 @@
 (``<source_dir>/<table>.parquet``) and returns its result as a DataFrame.
 
 Jobs that write the lake put it under :func:`tidewater.session.lake_root`: the
-``tidewater.lake.root`` setting when present, else a folder in the shared checkpoint
+``spark.tidewater.lakeRoot`` setting when present, else a folder in the shared checkpoint
 folder that is specific to ``source_dir``.
 """
 
@@ -24,7 +24,7 @@ from tidewater.plans import releases
 from tidewater.plans import fact as fact_plans
 from tidewater.plans.article_groups import article_identity_groups as _identity_groups
 from tidewater.plans.incremental import load_month
-from tidewater.plans.lake import RawInputs, build_lake, resume_build
+from tidewater.plans.lake import RawInputs, build_lake, fact_from_lake, resume_build
 from tidewater.session import lake_root
 from tidewater.functions import sas_day_to_date
 from tidewater.sources import raw
@@ -87,6 +87,20 @@ def fact(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# The stored lake: analyses read its tables. Tables that are missing are built first;
+# complete ones are reused.
+
+def lake(spark: SparkSession, source_dir: str) -> str:
+    """The lake root for ``source_dir`` with every table present."""
+    root = lake_root(spark, source_dir)
+    build_lake(spark, raw_inputs(spark, source_dir), root, resume=True)
+    return root
+
+
+def stored(spark: SparkSession, source_dir: str, spec: schemas.TableSpec) -> DataFrame:
+    return read_table(spark, lake(spark, source_dir), spec)
+
+
 # Loads: build one table, write it to the lake, return it as read back.
 
 def _load(spark: SparkSession, source_dir: str, spec: schemas.TableSpec, df: DataFrame) -> DataFrame:
@@ -143,36 +157,26 @@ def resume_star_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     return resume_build(spark, raw_inputs(spark, source_dir), lake_root(spark, source_dir))
 
 
-def built_lake(spark: SparkSession, source_dir: str) -> str:
-    """Build the lake and return its root."""
-    root = lake_root(spark, source_dir)
-    build_lake(spark, raw_inputs(spark, source_dir), root)
-    return root
-
-
 def build_notification_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the lake (dimensions, then the fact from them as stored); return the fact."""
-    root = built_lake(spark, source_dir)
+    """Build the fact from the stored dimensions (building any that are missing) and
+    write it; return it as read back."""
+    root = lake_root(spark, source_dir)
+    build_lake(spark, raw_inputs(spark, source_dir), root, resume=True, with_fact=False)
+    write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION)
     return read_table(spark, root, schemas.NOTIFICATION)
 
 
 def build_notification_digest(spark: SparkSession, source_dir: str) -> DataFrame:
-    arrivals = raw.arrival_records(spark, source_dir)
-    return fact_plans.notification_digest(
-        dims.arrival_dimension(arrivals),
-        dims.traveller_dimension(arrivals),
-        news_dimension(spark, source_dir),
-        demographics_dimension(spark, source_dir),
-        port_dimension(spark, source_dir),
-    )
+    """The nine-column digest over the stored dimensions."""
+    root = lake(spark, source_dir)
+    return fact_from_lake(spark, root, fact_plans.DIGEST_FILTER).select(*fact_plans.DIGEST_COLUMNS)
 
 
 def arrival_news_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    arrivals = raw.arrival_records(spark, source_dir)
     return fact_plans.arrival_news_preview(
-        dims.arrival_dimension(arrivals),
-        dims.traveller_dimension(arrivals),
-        news_dimension(spark, source_dir),
+        stored(spark, source_dir, schemas.ARRIVAL),
+        stored(spark, source_dir, schemas.TRAVELLER),
+        stored(spark, source_dir, schemas.NEWS),
     )
 
 
@@ -187,98 +191,106 @@ def label_split_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reports over the arrival, traveller and demographics dimensions.
 
 def arrivals_per_day_port(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.arrivals_per_day_port(arrival_dimension(spark, source_dir))
+    return ar.arrivals_per_day_port(stored(spark, source_dir, schemas.ARRIVAL))
 
 
 def arrivals_by_visa_and_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     return ar.arrivals_by_visa_and_mode(
-        arrival_dimension(spark, source_dir), dims.visa_dimension(spark), travel_mode_dimension(spark, source_dir)
+        stored(spark, source_dir, schemas.ARRIVAL),
+        stored(spark, source_dir, schemas.VISA),
+        stored(spark, source_dir, schemas.TRAVEL_MODE),
     )
 
 
 def arrivals_by_citizenship(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.arrivals_by_citizenship(arrival_dimension(spark, source_dir), entries(spark, source_dir))
+    return ar.arrivals_by_citizenship(stored(spark, source_dir, schemas.ARRIVAL), entries(spark, source_dir))
 
 
 def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.stay_length_by_visa(arrival_dimension(spark, source_dir))
+    return ar.stay_length_by_visa(stored(spark, source_dir, schemas.ARRIVAL))
 
 
 def open_stays(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.open_stays(arrival_dimension(spark, source_dir))
+    return ar.open_stays(stored(spark, source_dir, schemas.ARRIVAL))
 
 
 def arrivals_by_destination_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.arrivals_by_destination_state(arrival_dimension(spark, source_dir), state_dimension(spark, source_dir))
+    return ar.arrivals_by_destination_state(
+        stored(spark, source_dir, schemas.ARRIVAL), stored(spark, source_dir, schemas.STATE)
+    )
 
 
 def traveller_age_gender_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.traveller_age_gender_mix(traveller_dimension(spark, source_dir))
+    return ar.traveller_age_gender_mix(stored(spark, source_dir, schemas.TRAVELLER))
 
 
 def busiest_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.busiest_flights(arrival_dimension(spark, source_dir))
+    return ar.busiest_flights(stored(spark, source_dir, schemas.ARRIVAL))
 
 
 def monthly_port_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.monthly_port_change(arrival_dimension(spark, source_dir))
+    return ar.monthly_port_change(stored(spark, source_dir, schemas.ARRIVAL))
 
 
 def rolling_week_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.rolling_week_arrivals(arrival_dimension(spark, source_dir))
+    return ar.rolling_week_arrivals(stored(spark, source_dir, schemas.ARRIVAL))
 
 
 def port_rank_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.port_rank_by_month(arrival_dimension(spark, source_dir))
+    return ar.port_rank_by_month(stored(spark, source_dir, schemas.ARRIVAL))
 
 
 def port_state_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.port_state_mismatch(arrival_dimension(spark, source_dir), port_dimension(spark, source_dir))
+    return ar.port_state_mismatch(
+        stored(spark, source_dir, schemas.ARRIVAL), stored(spark, source_dir, schemas.PORT)
+    )
 
 
 def unknown_port_codes(spark: SparkSession, source_dir: str) -> DataFrame:
-    e = entries(spark, source_dir)
-    return ar.unknown_port_codes(arrival_dimension(spark, source_dir), dims.port_dimension(e), e)
+    return ar.unknown_port_codes(
+        stored(spark, source_dir, schemas.ARRIVAL), stored(spark, source_dir, schemas.PORT), entries(spark, source_dir)
+    )
 
 
 def state_demographic_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.state_demographic_summary(demographics_dimension(spark, source_dir))
+    return ar.state_demographic_summary(stored(spark, source_dir, schemas.DEMOGRAPHICS))
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.preview_rows(arrival_dimension(spark, source_dir), n=20)
+    return ar.preview_rows(stored(spark, source_dir, schemas.ARRIVAL), n=20)
 
 
 def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
-    stays = ar._stays(arrival_dimension(spark, source_dir))
+    stays = ar.completed_stays(stored(spark, source_dir, schemas.ARRIVAL))
     q = approx.approx_quantiles(stays, ["imm_visa"], "stay_days", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return q.select("imm_visa", F.col("n").alias("stays"), "p50", "p90", "p99")
 
 
 def approx_top_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.frequent_values(arrival_dimension(spark, source_dir), "imm_airline", 0.01)
+    return approx.frequent_values(stored(spark, source_dir, schemas.ARRIVAL), "imm_airline", 0.01)
 
 
 def stratified_arrival_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stratified_sample(arrival_dimension(spark, source_dir), ["imm_port"], ["imm_main_cic_id"], 0.01, seed=7)
+    return stratified_sample(
+        stored(spark, source_dir, schemas.ARRIVAL), ["imm_port"], ["imm_main_cic_id"], 0.01, seed=7)
 
 
 # Reports over the news dimension and the raw article metadata.
 
 def news_training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return nr.news_training_labels(news_dimension(spark, source_dir))
+    return nr.news_training_labels(stored(spark, source_dir, schemas.NEWS))
 
 
 def latest_articles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return nr.latest_articles(news_dimension(spark, source_dir))
+    return nr.latest_articles(stored(spark, source_dir, schemas.NEWS))
 
 
 def articles_per_day_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return nr.articles_per_day_source(news_dimension(spark, source_dir))
+    return nr.articles_per_day_source(stored(spark, source_dir, schemas.NEWS))
 
 
 def covid_title_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return nr.covid_title_share_by_month(news_dimension(spark, source_dir))
+    return nr.covid_title_share_by_month(stored(spark, source_dir, schemas.NEWS))
 
 
 def articles_missing_fields_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -297,7 +309,7 @@ def news_release_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_news_release(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the first release into the lake's news table, then merge the later one in place."""
-    root = lake_root(spark, source_dir)
+    root = lake_root(spark, source_dir, "release")
     write_table(news_dimension(spark, source_dir), root, schemas.NEWS)
     update = dims.news_dimension(raw.article_updates(spark, source_dir))
     return releases.upsert_news_table(spark, root, update)
@@ -348,37 +360,41 @@ def quarantine_bad_articles(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reports over the fact.
 
 def travel_spread(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fr.travel_spread(fact(spark, source_dir), state_dimension(spark, source_dir), travel_mode_dimension(spark, source_dir))
+    return fr.travel_spread(
+        stored(spark, source_dir, schemas.NOTIFICATION),
+        stored(spark, source_dir, schemas.STATE),
+        stored(spark, source_dir, schemas.TRAVEL_MODE),
+    )
 
 
 def traveller_article_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fr.traveller_article_exposure(fact(spark, source_dir))
+    return fr.traveller_article_exposure(stored(spark, source_dir, schemas.NOTIFICATION))
 
 
 def notifications_per_port_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fr.notifications_per_port_day(fact(spark, source_dir))
+    return fr.notifications_per_port_day(stored(spark, source_dir, schemas.NOTIFICATION))
 
 
 # The built lake: checks and descriptions.
 
 def check_lake_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the lake, check its nine dimensions, and fail after reporting if any check failed."""
-    root = built_lake(spark, source_dir)
+    root = lake(spark, source_dir)
     return quality.require_passed(quality.check_lake(spark, root, raw_inputs(spark, source_dir)))
 
 
 def profile_lake(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.profile_lake(spark, built_lake(spark, source_dir))
+    return quality.profile_lake(spark, lake(spark, source_dir))
 
 
 def lake_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.lake_inventory(spark, built_lake(spark, source_dir))
+    return quality.lake_inventory(spark, lake(spark, source_dir))
 
 
 def fact_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.referential_integrity(spark, built_lake(spark, source_dir))
+    return quality.referential_integrity(spark, lake(spark, source_dir))
 
 
 def load_arrival_month(spark: SparkSession, source_dir: str, year: int = 2016, month: int = 4) -> DataFrame:
     """Rebuild one (year, month) partition of the arrival table from that month's rows."""
-    return load_month(spark, lake_root(spark, source_dir), raw.arrival_records(spark, source_dir), year, month)
+    return load_month(spark, lake_root(spark, source_dir, "monthly"), raw.arrival_records(spark, source_dir), year, month)

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_BROADCAST_BYTES_CONF = "tidewater.broadcast.maxBytes"
+MAX_BROADCAST_BYTES_CONF = "spark.tidewater.broadcast.maxBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-SALT_BUCKETS_CONF = "tidewater.join.saltBuckets"
+SALT_BUCKETS_CONF = "spark.tidewater.join.saltBuckets"
 
 
 def _estimated_bytes(df: DataFrame) -> Column:

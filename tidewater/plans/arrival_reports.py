@@ -70,7 +70,8 @@ def arrivals_by_citizenship(arrival: DataFrame, entries: DataFrame) -> DataFrame
     return joined.select("imm_cntyl", "country", "arrivals")
 
 
-def _stays(arrival: DataFrame) -> DataFrame:
+def completed_stays(arrival: DataFrame) -> DataFrame:
+    """Arrivals with both dates and departure not before arrival, plus ``stay_days``."""
     stay = F.datediff("imm_departure_date", "imm_arrival_date")
     return arrival.where(
         F.col("imm_arrival_date").isNotNull()
@@ -81,7 +82,7 @@ def _stays(arrival: DataFrame) -> DataFrame:
 
 def stay_length_by_visa(arrival: DataFrame) -> DataFrame:
     """Count, mean, min and max stay in days per visa category (completed stays only)."""
-    return _stays(arrival).groupBy("imm_visa").agg(
+    return completed_stays(arrival).groupBy("imm_visa").agg(
         _rows().alias("stays"),
         F.avg("stay_days").cast("double").alias("mean_days"),
         F.min("stay_days").cast("int").alias("min_days"),

@@ -181,7 +181,11 @@ def state_dimension(entries: DataFrame) -> DataFrame:
 
 def visa_dimension(spark: SparkSession) -> DataFrame:
     """imm_visa: the three fixed visa categories."""
-    return spark.createDataFrame(VISA_CATEGORIES, schemas.VISA.schema)
+    rows = F.array(*[
+        F.struct(F.lit(code).cast("int").alias("code_of_imm_visa"), F.lit(name).alias("value_of_imm_visa"))
+        for code, name in VISA_CATEGORIES
+    ])
+    return spark.range(1).select(F.inline(rows))
 
 
 def label_dimensions(lines: DataFrame) -> dict[str, DataFrame]:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.plans import dimensions as dims
-from tidewater.plans.fact import notification_fact
+import datetime
+
+from tidewater.plans.fact import FactFilter, notification_rows
 from tidewater.sources.labels import label_entries
-from tidewater.sources.lake import read_table, table_exists, write_table
+from tidewater.sources.lake import read_partitions, read_table, table_exists, write_table
 
 # Dimensions the fact reads.
 FACT_INPUTS = (schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS, schemas.DEMOGRAPHICS, schemas.PORT)
@@ -59,14 +61,23 @@ def _dimension_builders(
     ]
 
 
-def fact_from_lake(spark: SparkSession, root: str) -> DataFrame:
-    """The notification fact computed from the dimensions as stored under ``root``."""
-    return notification_fact(
+def _days(start: datetime.date, end: datetime.date) -> list[datetime.date]:
+    return [start + datetime.timedelta(days=i) for i in range((end - start).days + 1)]
+
+
+def fact_from_lake(spark: SparkSession, root: str, flt: FactFilter = FactFilter()) -> DataFrame:
+    """The notification fact computed from the dimensions as stored under ``root``.
+
+    Only the publication-day partitions of the fact's window are opened in the news
+    table; the month filter prunes the arrival table's partitions.
+    """
+    return notification_rows(
         read_table(spark, root, schemas.ARRIVAL),
         read_table(spark, root, schemas.TRAVELLER),
-        read_table(spark, root, schemas.NEWS),
+        read_partitions(spark, root, schemas.NEWS, _days(flt.date_from, flt.date_to)),
         read_table(spark, root, schemas.DEMOGRAPHICS),
         read_table(spark, root, schemas.PORT),
+        flt,
     )
 
 
@@ -80,7 +91,9 @@ def row_counts(spark: SparkSession, root: str, specs=schemas.ALL_TABLES) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def build_lake(spark: SparkSession, raw: RawInputs, root: str, resume: bool = False) -> DataFrame:
+def build_lake(
+    spark: SparkSession, raw: RawInputs, root: str, resume: bool = False, with_fact: bool = True
+) -> DataFrame:
     """Write the nine dimensions and the fact under ``root``; return their row counts.
 
     With ``resume``, tables whose write completed are kept, missing or incomplete ones
@@ -100,6 +113,8 @@ def build_lake(spark: SparkSession, raw: RawInputs, root: str, resume: bool = Fa
         for df in cached.values():
             df.unpersist()
     fact_stale = any(spec.name in rebuilt for spec in FACT_INPUTS)
+    if not with_fact:
+        return row_counts(spark, root, schemas.DIMENSIONS)
     if not resume or fact_stale or not table_exists(spark, root, schemas.NOTIFICATION):
         write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION)
     return row_counts(spark, root)

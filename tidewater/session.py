@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-LAKE_ROOT_CONF = "tidewater.lake.root"
+LAKE_ROOT_CONF = "spark.tidewater.lakeRoot"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -38,15 +38,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/tidewater/{name}"
 
 
-def lake_root(spark: SparkSession, source_dir: str) -> str:
+def lake_root(spark: SparkSession, source_dir: str, purpose: str | None = None) -> str:
     """Where a lake built from ``source_dir`` lives.
 
-    ``tidewater.lake.root`` wins when set; otherwise the lake goes under the shared
+    ``spark.tidewater.lakeRoot`` wins when set; otherwise the lake goes under the shared
     checkpoint folder, one lake per source folder, so rebuilding from the same
-    inputs replaces the same tables.
+    inputs replaces the same tables. Jobs that change tables in place (merging a
+    release, reloading a month) pass a ``purpose`` and get a lake of their own, so
+    they never alter the tables other jobs read.
     """
     configured = spark.conf.get(LAKE_ROOT_CONF, None)
     if configured:
-        return configured.rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return scratch_dir(spark, f"lake-{tag}")
+        base = configured.rstrip("/")
+    else:
+        tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+        base = scratch_dir(spark, f"lake-{tag}")
+    return f"{base}-{purpose}" if purpose else base

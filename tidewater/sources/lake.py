@@ -95,7 +95,9 @@ def write_table(
     data = df.select(*spec.columns)
     if spec.partition_by:
         data = data.hint("rebalance", *spec.partition_by)
-    writer = data.write.mode("overwrite")
+    # Task output is moved into place at task commit (committer v2): safe here because
+    # the attempt folder is published only after the whole job has succeeded.
+    writer = data.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if spec.partition_by:
@@ -123,5 +125,32 @@ def read_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     )
 
 
+def _partition_value(value) -> str:
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
+    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+
+
+def read_partitions(spark: SparkSession, root: str, spec: TableSpec, values: list) -> DataFrame:
+    """Read only the partitions of a table partitioned by one column whose value is in ``values``.
+
+    Opening the partition folders by path skips listing the whole table, which for a
+    table partitioned by day means not walking years of folders to read two days.
+    Values without a folder are skipped.
+    """
+    if len(spec.partition_by) != 1:
+        raise ValueError(f"{spec.name} is not partitioned by exactly one column")
+    data = current_version(spark, root, spec)
+    if data is None:
+        raise FileNotFoundError(f"table {spec.area}/{spec.name} has no complete version under {root}")
+    column = spec.partition_by[0]
+    paths = [f"{data}/{column}={_partition_value(v)}" for v in values]
+    present = [p for p in paths if _exists(spark, p)]
+    reader = spark.read.schema(spec.schema).option("basePath", data)
+    if not present:
+        return spark.createDataFrame([], spec.schema)
+    return reader.parquet(*present).select(*[F.col(c) for c in spec.columns])
+
+
 def table_exists(spark: SparkSession, root: str, spec: TableSpec) -> bool:
     return current_version(spark, root, spec) is not None
