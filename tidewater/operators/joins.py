@@ -69,7 +69,9 @@ def checked_join(
     salted_large = large.withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(buckets))
     )
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).cast("long"))
+    salted_small = small.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long")))
+    )
     cond = [salted_large[a] == salted_small[b] for a, b in on] + [
         salted_large["_salt"] == salted_small["_salt"]
     ]
