@@ -7,7 +7,9 @@ inputs benefit from partition pruning (month, publication day).
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,8 +18,6 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.plans import dimensions as dims
-import datetime
-
 from tidewater.plans.fact import FactFilter, notification_rows
 from tidewater.sources.labels import label_entries
 from tidewater.sources.lake import read_partitions, read_table, table_exists, write_table
@@ -27,6 +27,10 @@ FACT_INPUTS = (schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS, schemas.DEMOGRA
 
 ROW_COUNT_SCHEMA = schemas.struct_of("table_name string, row_count bigint")
 
+# Dimension writes submitted at once.
+DIMENSION_WRITERS = 4
+LABEL_TABLES = {schemas.COUNTRY.name, schemas.PORT.name, schemas.TRAVEL_MODE.name, schemas.STATE.name}
+
 
 @dataclass(frozen=True)
 class RawInputs:
@@ -101,14 +105,23 @@ def build_lake(
     is itself missing). Every table is published only once complete, so a stop at any
     point leaves either the previous version or none, never a partial table.
     """
-    rebuilt: set[str] = set()
     cached: dict[str, DataFrame] = {}
+    todo = [
+        (spec, build) for spec, build in _dimension_builders(spark, raw, cached)
+        if not (resume and table_exists(spark, root, spec))
+    ]
+    rebuilt = {spec.name for spec, _ in todo}
+    if any(spec.name in LABEL_TABLES for spec, _ in todo):
+        # Parse the label file once, before the four tables that read it start together.
+        cached["e"] = label_entries(raw.label_lines).cache()
+        cached["e"].count()
     try:
-        for spec, build in _dimension_builders(spark, raw, cached):
-            if resume and table_exists(spark, root, spec):
-                continue
-            write_table(build(), root, spec)
-            rebuilt.add(spec.name)
+        # The dimensions are independent: their writes run as concurrent Spark jobs, so
+        # the small tables do not wait behind the large ones.
+        with ThreadPoolExecutor(max_workers=DIMENSION_WRITERS) as pool:
+            futures = [pool.submit(lambda s=spec, b=build: write_table(b(), root, s)) for spec, build in todo]
+            for f in futures:
+                f.result()
     finally:
         for df in cached.values():
             df.unpersist()
