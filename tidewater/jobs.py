@@ -93,7 +93,7 @@ def fact(spark: SparkSession, source_dir: str) -> DataFrame:
 def lake(spark: SparkSession, source_dir: str) -> str:
     """The lake root for ``source_dir`` with every table present."""
     root = lake_root(spark, source_dir)
-    build_lake(spark, raw_inputs(spark, source_dir), root, resume=True)
+    build_lake(spark, raw_inputs(spark, source_dir), root, resume=True, report=False)
     return root
 
 
@@ -161,7 +161,7 @@ def build_notification_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact from the stored dimensions (building any that are missing) and
     write it; return it as read back."""
     root = lake_root(spark, source_dir)
-    build_lake(spark, raw_inputs(spark, source_dir), root, resume=True, with_fact=False)
+    build_lake(spark, raw_inputs(spark, source_dir), root, resume=True, with_fact=False, report=False)
     write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION)
     return read_table(spark, root, schemas.NOTIFICATION)
 

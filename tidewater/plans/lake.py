@@ -96,14 +96,20 @@ def row_counts(spark: SparkSession, root: str, specs=schemas.ALL_TABLES) -> Data
 
 
 def build_lake(
-    spark: SparkSession, raw: RawInputs, root: str, resume: bool = False, with_fact: bool = True
-) -> DataFrame:
+    spark: SparkSession,
+    raw: RawInputs,
+    root: str,
+    resume: bool = False,
+    with_fact: bool = True,
+    report: bool = True,
+) -> DataFrame | None:
     """Write the nine dimensions and the fact under ``root``; return their row counts.
 
     With ``resume``, tables whose write completed are kept, missing or incomplete ones
     are rebuilt, and the fact is rebuilt when any dimension it reads was rebuilt (or it
     is itself missing). Every table is published only once complete, so a stop at any
-    point leaves either the previous version or none, never a partial table.
+    point leaves either the previous version or none, never a partial table. Without
+    ``report`` nothing is read back and None is returned.
     """
     cached: dict[str, DataFrame] = {}
     todo = [
@@ -126,11 +132,11 @@ def build_lake(
         for df in cached.values():
             df.unpersist()
     fact_stale = any(spec.name in rebuilt for spec in FACT_INPUTS)
-    if not with_fact:
-        return row_counts(spark, root, schemas.DIMENSIONS)
-    if not resume or fact_stale or not table_exists(spark, root, schemas.NOTIFICATION):
+    if with_fact and (not resume or fact_stale or not table_exists(spark, root, schemas.NOTIFICATION)):
         write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION)
-    return row_counts(spark, root)
+    if not report:
+        return None
+    return row_counts(spark, root, schemas.ALL_TABLES if with_fact else schemas.DIMENSIONS)
 
 
 def resume_build(spark: SparkSession, raw: RawInputs, root: str) -> DataFrame:

@@ -74,6 +74,10 @@ class TableSpec:
     schema: T.StructType
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = field(default=())
+    # True for tables with many small partitions (one per day): writes then spread the
+    # partition values over a fixed number of tasks instead of letting adaptive
+    # execution merge them into very few writers.
+    many_partitions: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -102,7 +106,7 @@ NEWS = TableSpec(
     "news_article_data", DIMENSION,
     struct_of("news_cord_uid string, news_source string, news_title string, news_licence string, "
             "news_abstract string, news_publish_time date, news_authors string, news_url string"),
-    ("news_cord_uid",), ("news_publish_time",),
+    ("news_cord_uid",), ("news_publish_time",), many_partitions=True,
 )
 
 DEMOGRAPHICS = TableSpec(

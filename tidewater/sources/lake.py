@@ -12,7 +12,9 @@ positions, so NULL-valued partitions and empty tables read back correctly.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,28 @@ from pyspark.sql import functions as F
 from tidewater.schemas import TableSpec
 
 POINTER = "_CURRENT"
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
+
+
+@contextmanager
+def _bounded_listing(spark: SparkSession):
+    """Cap the partition-listing job at the cluster's parallelism while a table is opened.
+
+    Opening a table partitioned by day lists one folder per day; by default Spark runs
+    one listing task per folder, which for thousands of small folders costs more than
+    the listing itself. The previous setting is restored afterwards.
+    """
+    with _listing_lock:
+        before = spark.conf.get(_LISTING_PARALLELISM, None)
+        spark.conf.set(_LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism)))
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(_LISTING_PARALLELISM)
+            else:
+                spark.conf.set(_LISTING_PARALLELISM, before)
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -85,7 +109,8 @@ def write_table(
 
     Rows are rebalanced on the partition columns (AQE splits oversized partitions, so a
     partition value holding much of the data is still written by many tasks), then
-    written with ``partitionBy``. The previous version stays readable until the pointer
+    written with ``partitionBy``; tables with many small partitions are instead hashed
+    on the partition columns over ``spark.sql.shuffle.partitions`` writers. The previous version stays readable until the pointer
     moves; the version it replaced is removed afterwards.
     """
     spark = df.sparkSession
@@ -93,7 +118,10 @@ def write_table(
     previous = _read_text(spark, f"{base}/{POINTER}")
     attempt = f"v-{uuid.uuid4().hex}"
     data = df.select(*spec.columns)
-    if spec.partition_by:
+    if spec.partition_by and spec.many_partitions:
+        writers = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        data = data.repartition(writers, *spec.partition_by)
+    elif spec.partition_by:
         data = data.hint("rebalance", *spec.partition_by)
     # Task output is moved into place at task commit (committer v2): safe here because
     # the attempt folder is published only after the whole job has succeeded.
@@ -117,12 +145,9 @@ def read_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     data = current_version(spark, root, spec)
     if data is None:
         raise FileNotFoundError(f"table {spec.area}/{spec.name} has no complete version under {root}")
-    return (
-        spark.read.schema(spec.schema)
-        .option("basePath", data)
-        .parquet(data)
-        .select(*[F.col(c) for c in spec.columns])
-    )
+    with _bounded_listing(spark):
+        df = spark.read.schema(spec.schema).option("basePath", data).parquet(data)
+    return df.select(*[F.col(c) for c in spec.columns])
 
 
 def _partition_value(value) -> str:
@@ -149,7 +174,9 @@ def read_partitions(spark: SparkSession, root: str, spec: TableSpec, values: lis
     reader = spark.read.schema(spec.schema).option("basePath", data)
     if not present:
         return spark.createDataFrame([], spec.schema)
-    return reader.parquet(*present).select(*[F.col(c) for c in spec.columns])
+    with _bounded_listing(spark):
+        df = reader.parquet(*present)
+    return df.select(*[F.col(c) for c in spec.columns])
 
 
 def table_exists(spark: SparkSession, root: str, spec: TableSpec) -> bool:
