@@ -56,6 +56,7 @@ CASES = [
     ("arrivals_by_destination_state", jobs.arrivals_by_destination_state, ar.ARRIVALS_BY_DESTINATION_STATE_SQL),
     ("traveller_age_gender_mix", jobs.traveller_age_gender_mix, ar.TRAVELLER_AGE_GENDER_MIX_SQL),
     ("busiest_flights", jobs.busiest_flights, ar.BUSIEST_FLIGHTS_SQL),
+    ("fact_fanout_by_port_day", jobs.fact_fanout_by_port_day, fact_plans.FACT_FANOUT_SQL),
 ]
 
 

@@ -147,3 +147,9 @@ def test_monthly_load_replaces_only_its_month(spark, sf):
     assert got == normalized(want_rows)
     again = jobs.load_arrival_month(spark, sf, 2016, 4)
     assert normalized(tuple(r) for r in again.collect()) == got
+
+
+def test_fact_fanout_sums_to_the_fact(spark, sf):
+    fanout = jobs.fact_fanout_by_port_day(spark, sf)
+    total = sum(r.fact_rows for r in fanout.collect())
+    assert total == read_table(spark, jobs.lake(spark, sf), schemas.NOTIFICATION).count()

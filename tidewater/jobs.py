@@ -30,6 +30,7 @@ from tidewater.session import lake_root
 from tidewater.sources import raw
 from tidewater.sources.labels import label_entries, label_split_pieces
 from tidewater.sources.lake import read_table, write_table
+from tidewater.sources.views import register_views
 
 
 def raw_inputs(spark: SparkSession, source_dir: str) -> RawInputs:
@@ -172,14 +173,24 @@ def build_notification_digest(spark: SparkSession, source_dir: str) -> DataFrame
     return fact_from_lake(spark, root, fact_plans.DIGEST_FILTER).select(*fact_plans.DIGEST_COLUMNS)
 
 
-def arrival_news_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fact_plans.arrival_news_preview(
-        stored(spark, source_dir, schemas.ARRIVAL),
-        stored(spark, source_dir, schemas.TRAVELLER),
-        stored(spark, source_dir, schemas.NEWS),
+def fact_fanout_by_port_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows each (arrival day, port) will produce, from the stored dimensions."""
+    root = lake(spark, source_dir)
+    return fact_plans.fact_fanout(
+        read_table(spark, root, schemas.ARRIVAL),
+        read_table(spark, root, schemas.TRAVELLER),
+        read_table(spark, root, schemas.NEWS),
+        read_table(spark, root, schemas.DEMOGRAPHICS),
+        read_table(spark, root, schemas.PORT),
     )
 
 
+def arrival_news_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five qualifying rows, by a Spark SQL query over the lake's tables as views."""
+    register_views(spark, lake(spark, source_dir), [schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS])
+    return fact_plans.arrival_news_preview_sql(spark)
+
+
 def label_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return entries(spark, source_dir)
 

@@ -69,14 +69,15 @@ def stratified_sample(
     level0 = scored.groupBy("_stratum", "_b0").agg(F.count(F.lit(1)).alias("_n")).join(sizes, "_stratum")
     edge0 = _boundary(level0, ["_stratum"], "_b0", "_k")
 
-    in_edge0 = scored.join(F.broadcast(edge0), "_stratum").where(F.col("_b0") == F.col("_b0_edge"))
+    # One row per stratum: left to adaptive execution, which broadcasts it when small.
+    in_edge0 = scored.join(edge0, "_stratum").where(F.col("_b0") == F.col("_b0_edge"))
     level1 = in_edge0.groupBy("_stratum", "_b1").agg(F.count(F.lit(1)).alias("_n")).join(
         edge0.select("_stratum", "_b0_need"), "_stratum"
     )
     edge1 = _boundary(level1, ["_stratum"], "_b1", "_b0_need")
 
     edges = edge0.join(edge1, "_stratum")
-    marked = scored.join(F.broadcast(edges), "_stratum")
+    marked = scored.join(edges, "_stratum")
     below = (F.col("_b0") < F.col("_b0_edge")) | (
         (F.col("_b0") == F.col("_b0_edge")) & (F.col("_b1") < F.col("_b1_edge"))
     )

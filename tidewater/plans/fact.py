@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import schemas
@@ -121,11 +121,14 @@ def notification_rows(
     articles_fit = fits_broadcast(articles)
     places_fit = fits_broadcast(places)
 
-    # Cheap broadcast semi-joins: drop arrivals that cannot produce a row before the shuffle.
+    # Cheap broadcast semi-joins drop arrivals that cannot produce a row before the
+    # shuffle: the article days are at most the days of the window, and the ports are
+    # broadcast only when the port rows passed the size check.
     days = articles.select(F.col("news_publish_time").alias("_day")).distinct()
-    ports = places.select(F.col("code_of_imm_destination_city").alias("_port")).distinct()
     a = a.join(F.broadcast(days), a["imm_arrival_date"] == days["_day"], "left_semi")
-    a = a.join(F.broadcast(ports), a["imm_port"] == ports["_port"], "left_semi")
+    if places_fit:
+        ports = places.select(F.col("code_of_imm_destination_city").alias("_port")).distinct()
+        a = a.join(F.broadcast(ports), a["imm_port"] == ports["_port"], "left_semi")
 
     ap = arrivals_with_travellers(a, traveller)
     with_places = checked_join(
@@ -137,6 +140,49 @@ def notification_rows(
     return full.select(*schemas.NOTIFICATION.columns)
 
 
+def fact_fanout(
+    arrival: DataFrame,
+    traveller: DataFrame,
+    news: DataFrame,
+    demographics: DataFrame,
+    port: DataFrame,
+    flt: FactFilter = FactFilter(),
+) -> DataFrame:
+    """How many fact rows each (arrival day, port) will produce, without producing them.
+
+    Per (day, port): qualifying arrivals (with a traveller row), articles of that day
+    and qualifying demographic rows of the port's state; ``fact_rows`` is their
+    product, so the sum over all rows is the size of the fact. Every side is counted
+    before anything is multiplied, so this stays cheap when the fact would be huge.
+    """
+    a = arrival.where(
+        F.col("imm_arrival_date").between(F.lit(flt.date_from), F.lit(flt.date_to))
+        & F.col("imm_port").isNotNull()
+    )
+    if flt.month is not None:
+        a = a.where(F.col("imm_month") == F.lit(flt.month))
+    if flt.year is not None:
+        a = a.where(F.col("imm_year") == F.lit(flt.year))
+    arrivals = (
+        arrivals_with_travellers(a, traveller)
+        .groupBy(F.col("imm_arrival_date").alias("arrival_date"), F.col("imm_port").alias("port"))
+        .agg(F.count(F.lit(1)).alias("arrivals"))
+    )
+    articles = window_articles(news, flt).groupBy(F.col("news_publish_time").alias("_day")).agg(
+        F.count(F.lit(1)).alias("articles")
+    )
+    places = qualifying_port_rows(demographics, port, flt).groupBy(
+        F.col("code_of_imm_destination_city").alias("_port")
+    ).agg(F.count(F.lit(1)).alias("demographic_rows"))
+    # Both count tables hold one row per day or per port: small, and joined to counts.
+    joined = checked_join(arrivals, articles, [("arrival_date", "_day")])
+    joined = checked_join(joined, places, [("port", "_port")])
+    return joined.select(
+        "arrival_date", "port", "arrivals", "articles", "demographic_rows",
+        (F.col("arrivals") * F.col("articles") * F.col("demographic_rows")).alias("fact_rows"),
+    )
+
+
 def notification_fact(
     arrival: DataFrame,
     traveller: DataFrame,
@@ -163,6 +209,30 @@ def notification_digest(
     return notification_rows(arrival, traveller, news, demographics, port, flt).select(*DIGEST_COLUMNS)
 
 
+# Spark SQL over the lake's views: 2016 arrivals with their travellers, then the
+# articles published on the arrival day, a few rows of them.
+ARRIVAL_NEWS_PREVIEW_SPARK_SQL = """
+WITH arrivals AS (
+  SELECT a.*, p.*
+  FROM immigration_main_information a
+  JOIN df_immigration_personal p
+    ON p.imm_per_cic_id = concat(CAST(a.imm_main_cic_id AS STRING), '.0')
+  WHERE a.imm_year = {year}
+),
+with_news AS (
+  SELECT arrivals.*, n.*
+  FROM arrivals
+  JOIN news_article_data n ON n.news_publish_time = arrivals.imm_arrival_date
+)
+SELECT * FROM with_news LIMIT {n}
+"""
+
+
+def arrival_news_preview_sql(spark: SparkSession, n: int = 5, year: int = 2016) -> DataFrame:
+    """The preview as a Spark SQL query over views registered by ``sources.views``."""
+    return spark.sql(ARRIVAL_NEWS_PREVIEW_SPARK_SQL.format(n=int(n), year=int(year)))
+
+
 def arrival_news_preview(
     arrival: DataFrame, traveller: DataFrame, news: DataFrame, n: int = 5, year: int = 2016
 ) -> DataFrame:
@@ -215,3 +285,27 @@ WHERE a.imm_year = 2016
   AND c.cidemo_count >= 30000
   AND c.cidemo_median_age >= 29.5 AND c.cidemo_median_age < 60.5
 """
+
+FACT_FANOUT_SQL = f"""
+WITH a AS ({ARRIVAL_DIMENSION_SQL}),
+     p AS ({TRAVELLER_DIMENSION_SQL}),
+     n AS ({NEWS_DIMENSION_SQL}),
+     c AS ({DEMOGRAPHICS_DIMENSION_SQL}),
+     d AS ({PORT_DIMENSION_SQL}),
+arr AS (
+  SELECT a.imm_arrival_date AS arrival_date, a.imm_port AS port, count(*) AS arrivals
+  FROM a JOIN p ON p.imm_per_cic_id = CAST(a.imm_main_cic_id AS VARCHAR) || '.0'
+  WHERE a.imm_month = 4 AND a.imm_arrival_date BETWEEN DATE '2016-04-01' AND DATE '2016-04-02'
+  GROUP BY ALL),
+art AS (
+  SELECT news_publish_time AS day, count(*) AS articles FROM n
+  WHERE news_publish_time BETWEEN DATE '2016-04-01' AND DATE '2016-04-02' GROUP BY ALL),
+pl AS (
+  SELECT d.code_of_imm_destination_city AS port, count(*) AS demographic_rows
+  FROM d JOIN c ON c.cidemo_state_code = d.value_of_alias_imm_destination_city
+  WHERE c.cidemo_count >= 30000 AND c.cidemo_median_age >= 29.5 AND c.cidemo_median_age < 31.5
+  GROUP BY ALL)
+SELECT arr.arrival_date, arr.port, arr.arrivals, art.articles, pl.demographic_rows,
+       arr.arrivals * art.articles * pl.demographic_rows AS fact_rows
+FROM arr JOIN art ON art.day = arr.arrival_date JOIN pl ON pl.port = arr.port
+"""

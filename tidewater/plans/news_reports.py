@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +19,35 @@ COVID_NULL_LABEL = "Covid_News_Abstract_Null"
 COVID_LABEL = "Covid_News_Abstract"
 
 
-def news_training_labels(news: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class LabelRules:
+    """How an article is labelled: a regular expression searched in the title, and
+    whether a title match and a missing abstract must both hold (else either does)."""
+
+    title_pattern: str = "covid"
+    ignore_case: bool = False
+    require_both: bool = False
+
+
+# The rules the training labels are built with: a case-sensitive 'covid' in the title
+# or a missing abstract.
+DEFAULT_LABEL_RULES = LabelRules()
+# A stricter alternative: 'covid' in any case in the title and a missing abstract.
+STRICT_LABEL_RULES = LabelRules(ignore_case=True, require_both=True)
+
+
+def news_training_labels(news: DataFrame, rules: LabelRules = DEFAULT_LABEL_RULES) -> DataFrame:
     """Dated articles with ``label_covid_for_ml``, newest first (ties by cord_uid).
 
-    The label is 'Covid_News_Abstract_Null' when the title contains lower-case 'covid'
-    (case-sensitive) or the abstract is missing, else 'Covid_News_Abstract'.
+    With the default rules the label is 'Covid_News_Abstract_Null' when the title
+    contains lower-case 'covid' (case-sensitive) or the abstract is missing, else
+    'Covid_News_Abstract'.
     """
-    title_hit = F.coalesce(F.col("news_title").contains("covid"), F.lit(False))
-    label = F.when(title_hit | F.col("news_abstract").isNull(), F.lit(COVID_NULL_LABEL)).otherwise(
-        F.lit(COVID_LABEL)
-    )
+    pattern = ("(?i)" if rules.ignore_case else "") + rules.title_pattern
+    title_hit = F.coalesce(F.col("news_title").rlike(pattern), F.lit(False))
+    missing = F.col("news_abstract").isNull()
+    hit = (title_hit & missing) if rules.require_both else (title_hit | missing)
+    label = F.when(hit, F.lit(COVID_NULL_LABEL)).otherwise(F.lit(COVID_LABEL))
     return (
         news.where(F.col("news_publish_time").isNotNull())
         .withColumn("label_covid_for_ml", label)
