@@ -25,7 +25,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-    session.conf.set("spark.tidewater.lakeRoot", f"{scratch}/lake")
     yield session
     session.stop()
 

@@ -8,6 +8,8 @@ folder that is specific to ``source_dir``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from tidewater.plans.lake import RawInputs, build_lake, fact_from_lake, resume_b
 from tidewater.session import lake_root
 from tidewater.sources import raw
 from tidewater.sources.labels import label_entries, label_split_pieces
-from tidewater.sources.lake import read_table, write_table
+from tidewater.sources.lake import read_table, read_text, write_table, write_text
 from tidewater.sources.views import register_views
 
 
@@ -91,10 +93,27 @@ def fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # The stored lake: analyses read its tables. Tables that are missing are built first;
 # complete ones are reused.
 
+SOURCE_MARKER = "_SOURCE"
+
+
+def _built_from(spark: SparkSession, root: str) -> str | None:
+    return read_text(spark, f"{root}/{SOURCE_MARKER}")
+
+
+def _mark_source(spark: SparkSession, root: str, source_dir: str) -> None:
+    write_text(spark, f"{root}/{SOURCE_MARKER}", os.path.abspath(source_dir))
+
+
 def lake(spark: SparkSession, source_dir: str) -> str:
-    """The lake root for ``source_dir`` with every table present."""
+    """The lake root for ``source_dir`` with every table present.
+
+    Tables already built from the same source are reused; a lake built from another
+    source is rebuilt from this one.
+    """
     root = lake_root(spark, source_dir)
-    build_lake(spark, raw_inputs(spark, source_dir), root, resume=True, report=False)
+    same_source = _built_from(spark, root) == os.path.abspath(source_dir)
+    build_lake(spark, raw_inputs(spark, source_dir), root, resume=same_source, report=False)
+    _mark_source(spark, root, source_dir)
     return root
 
 
@@ -150,7 +169,10 @@ def load_visa_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_star_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build all ten tables; one row per table with its row count as read back."""
-    return build_lake(spark, raw_inputs(spark, source_dir), lake_root(spark, source_dir))
+    root = lake_root(spark, source_dir)
+    counts = build_lake(spark, raw_inputs(spark, source_dir), root)
+    _mark_source(spark, root, source_dir)
+    return counts
 
 
 def resume_star_lake(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,8 +184,10 @@ def build_notification_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact from the stored dimensions (building any that are missing) and
     write it; return it as read back."""
     root = lake_root(spark, source_dir)
-    build_lake(spark, raw_inputs(spark, source_dir), root, resume=True, with_fact=False, report=False)
+    same_source = _built_from(spark, root) == os.path.abspath(source_dir)
+    build_lake(spark, raw_inputs(spark, source_dir), root, resume=same_source, with_fact=False, report=False)
     write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION)
+    _mark_source(spark, root, source_dir)
     return read_table(spark, root, schemas.NOTIFICATION)
 
 

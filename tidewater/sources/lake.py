@@ -57,7 +57,8 @@ def table_path(root: str, spec: TableSpec) -> str:
     return f"{root.rstrip('/')}/{spec.area}/{spec.name}"
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small text file, or None when it does not exist."""
     fs, p, jvm = _jvm_fs(spark, path)
     if not fs.exists(p):
         return None
@@ -70,7 +71,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to ``path`` by writing a sibling file and renaming it over."""
     fs, p, jvm = _jvm_fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
@@ -92,7 +93,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def current_version(spark: SparkSession, root: str, spec: TableSpec) -> str | None:
     """The published data folder of a table, or None when no complete write exists."""
     base = table_path(root, spec)
-    name = _read_text(spark, f"{base}/{POINTER}")
+    name = read_text(spark, f"{base}/{POINTER}")
     if not name:
         return None
     data = f"{base}/{name}"
@@ -115,7 +116,7 @@ def write_table(
     """
     spark = df.sparkSession
     base = table_path(root, spec)
-    previous = _read_text(spark, f"{base}/{POINTER}")
+    previous = read_text(spark, f"{base}/{POINTER}")
     attempt = f"v-{uuid.uuid4().hex}"
     data = df.select(*spec.columns)
     if spec.partition_by and spec.many_partitions:
@@ -131,7 +132,7 @@ def write_table(
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     writer.parquet(f"{base}/{attempt}")
-    _write_text(spark, f"{base}/{POINTER}", attempt)
+    write_text(spark, f"{base}/{POINTER}", attempt)
     if previous and previous != attempt:
         fs, p, _ = _jvm_fs(spark, f"{base}/{previous}")
         # Only a version folder this library wrote and named is removed.
