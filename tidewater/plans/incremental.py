@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.plans.dimensions import arrival_month
-from tidewater.sources.lake import current_version, read_table, write_table
+from tidewater.sources.lake import current_version, laid_out_for_write, read_table, write_table
 
 
 def load_month(spark: SparkSession, root: str, arrivals: DataFrame, year: int, month: int) -> DataFrame:
@@ -27,8 +27,7 @@ def load_month(spark: SparkSession, root: str, arrivals: DataFrame, year: int, m
         write_table(rows, root, schemas.ARRIVAL)
     else:
         (
-            rows.select(*schemas.ARRIVAL.columns)
-            .hint("rebalance", *schemas.ARRIVAL.partition_by)
+            laid_out_for_write(rows, schemas.ARRIVAL)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*schemas.ARRIVAL.partition_by)

@@ -27,8 +27,8 @@ FACT_INPUTS = (schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS, schemas.DEMOGRA
 
 ROW_COUNT_SCHEMA = schemas.struct_of("table_name string, row_count bigint")
 
-# Dimension writes submitted at once.
-DIMENSION_WRITERS = 4
+# Dimension writes in flight at once (all nine by default).
+DIMENSION_WRITERS = 9
 LABEL_TABLES = {schemas.COUNTRY.name, schemas.PORT.name, schemas.TRAVEL_MODE.name, schemas.STATE.name}
 
 
@@ -48,9 +48,7 @@ def _dimension_builders(
     # The label entries feed four dimensions; they are parsed once and cached.
 
     def entries() -> DataFrame:
-        if "e" not in entries_holder:
-            entries_holder["e"] = label_entries(raw.label_lines).cache()
-        return entries_holder["e"]
+        return entries_holder.setdefault("e", label_entries(raw.label_lines).cache())
 
     return [
         (schemas.TRAVELLER, lambda: dims.traveller_dimension(raw.arrivals)),
@@ -118,13 +116,12 @@ def build_lake(
     ]
     rebuilt = {spec.name for spec, _ in todo}
     if any(spec.name in LABEL_TABLES for spec, _ in todo):
-        # Parse the label file once, before the four tables that read it start together.
+        # The four label tables share one parse of the label file, cached on first use.
         cached["e"] = label_entries(raw.label_lines).cache()
-        cached["e"].count()
     try:
-        # The dimensions are independent: their writes run as concurrent Spark jobs, so
-        # the small tables do not wait behind the large ones.
-        with ThreadPoolExecutor(max_workers=DIMENSION_WRITERS) as pool:
+        # The dimensions are independent: their writes run as concurrent Spark jobs, the
+        # large tables submitted first, so the small ones fill the cores left idle.
+        with ThreadPoolExecutor(max_workers=max(1, min(DIMENSION_WRITERS, len(todo)))) as pool:
             futures = [pool.submit(lambda s=spec, b=build: write_table(b(), root, s)) for spec, build in todo]
             for f in futures:
                 f.result()

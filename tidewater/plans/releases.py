@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.plans.dimensions import NEWS_DIMENSION_SQL
-from tidewater.sources.lake import current_version, read_table, write_table
+from tidewater.sources.lake import current_version, laid_out_for_write, read_table, write_table
 
 NEWS_COLUMNS = schemas.NEWS.columns
 
@@ -81,7 +81,7 @@ def upsert_news_table(spark: SparkSession, root: str, release: DataFrame) -> Dat
     # partitions of the very folder these rows are read from.
     staged = upsert_news(untouched_in_affected, release).checkpoint(eager=True)
     (
-        staged.select(*NEWS_COLUMNS)
+        laid_out_for_write(staged, schemas.NEWS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("news_publish_time")

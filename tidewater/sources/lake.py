@@ -100,6 +100,24 @@ def current_version(spark: SparkSession, root: str, spec: TableSpec) -> str | No
     return data if _exists(spark, f"{data}/_SUCCESS") else None
 
 
+def laid_out_for_write(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """``df``'s rows arranged for a partitioned write of ``spec``.
+
+    Rows are rebalanced on the partition columns: adaptive execution sizes the writer
+    tasks by data volume and splits a partition value that holds much of the data over
+    several tasks. Tables with many small partitions (one per day) are instead hashed on
+    the partition columns over ``spark.sql.shuffle.partitions`` writers, so each value's
+    rows are written by one task and the values spread over all writers.
+    """
+    data = df.select(*spec.columns)
+    if not spec.partition_by:
+        return data
+    if spec.many_partitions:
+        writers = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return data.repartition(writers, *spec.partition_by)
+    return data.hint("rebalance", *spec.partition_by)
+
+
 def write_table(
     df: DataFrame,
     root: str,
@@ -108,22 +126,15 @@ def write_table(
 ) -> str:
     """Replace table ``spec`` under ``root`` with ``df``; returns the published data folder.
 
-    Rows are rebalanced on the partition columns (AQE splits oversized partitions, so a
-    partition value holding much of the data is still written by many tasks), then
-    written with ``partitionBy``; tables with many small partitions are instead hashed
-    on the partition columns over ``spark.sql.shuffle.partitions`` writers. The previous version stays readable until the pointer
-    moves; the version it replaced is removed afterwards.
+    Rows are laid out by :func:`laid_out_for_write`, then written with ``partitionBy``.
+    The previous version stays readable until the pointer moves; the version it
+    replaced is removed afterwards.
     """
     spark = df.sparkSession
     base = table_path(root, spec)
     previous = read_text(spark, f"{base}/{POINTER}")
     attempt = f"v-{uuid.uuid4().hex}"
-    data = df.select(*spec.columns)
-    if spec.partition_by and spec.many_partitions:
-        writers = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        data = data.repartition(writers, *spec.partition_by)
-    elif spec.partition_by:
-        data = data.hint("rebalance", *spec.partition_by)
+    data = laid_out_for_write(df, spec)
     # Task output is moved into place at task commit (committer v2): safe here because
     # the attempt folder is published only after the whole job has succeeded.
     writer = data.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
