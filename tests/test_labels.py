@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import dimensions as dims
 from tidewater.sources.labels import LABEL_ENTRIES_SQL, label_entries, label_split_pieces
 
-from oracle import normalized
+from sqlcheck import normalized
 
 # A made-up code-label file with the awkward bits of the real one: comments that name
 # blocks and hold ';' and '=', tabs, carriage returns, a blank line, doubled apostrophes,

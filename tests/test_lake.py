@@ -4,7 +4,7 @@ import datetime
 import os
 
 import pytest
-from oracle import normalized
+from sqlcheck import normalized
 from pyspark.sql import functions as F
 
 from tidewater import jobs, schemas
@@ -88,7 +88,7 @@ def test_seeded_fault_fails_the_check(spark, tiny, scratch):
 
 
 def test_missing_table_is_reported(spark, scratch):
-    report = quality.check_tables(spark, scratch, [quality.TableContract(schemas.VISA, 3)])
+    report = quality.check_tables(spark, scratch, [quality.TableExpectation(schemas.VISA, 3)])
     rows = report.collect()
     assert len(rows) == 4 and not any(r.passed for r in rows) and all(r.observed is None for r in rows)
 

@@ -1,7 +1,7 @@
 """Each query against its reference SQL, run in DuckDB over the same Parquet files."""
 
 import pytest
-from oracle import assert_same_rows
+from sqlcheck import assert_same_rows
 
 from tidewater import jobs
 from tidewater.plans import arrival_reports as ar

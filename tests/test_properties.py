@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pandas as pd
 
-from oracle import duckdb_rows, normalized
+from sqlcheck import duckdb_rows, normalized
 from tidewater import jobs, schemas
 from tidewater.plans import dimensions as dims
 from tidewater.sources.lake import read_table
