@@ -117,3 +117,17 @@ def test_rebuild_gives_identical_tables(spark, tiny):
     first = {r.table_name: r.row_count for r in jobs.build_star_lake(spark, tiny).collect()}
     second = {r.table_name: r.row_count for r in jobs.build_star_lake(spark, tiny).collect()}
     assert first == second
+
+
+def test_salted_fallback_gives_the_same_fact(spark, tiny):
+    from tidewater.plans.fact import notification_fact
+
+    root = jobs.lake(spark, tiny)
+    dims_ = [read_table(spark, root, s) for s in (schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS, schemas.DEMOGRAPHICS, schemas.PORT)]
+    broadcast = normalized(tuple(r) for r in notification_fact(*dims_).collect())
+    spark.conf.set("spark.tidewater.broadcast.maxBytes", "1")
+    try:
+        salted = notification_fact(*dims_)
+        assert normalized(tuple(r) for r in salted.collect()) == broadcast
+    finally:
+        spark.conf.unset("spark.tidewater.broadcast.maxBytes")

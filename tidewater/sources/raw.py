@@ -19,11 +19,11 @@ RAW_TABLES = {
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``<source_dir>/<name>.parquet`` with its declared schema.
 
-    The declared columns are selected by name and cast to their declared types, so a
-    file that stores, say, ``line_no`` as int still yields the declared bigint.
+    The schema is given to the reader, so nothing is inferred and only the declared
+    columns are read; the declared types are then enforced column by column.
     """
     schema = RAW_TABLES[name]
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
