@@ -86,3 +86,14 @@ def test_connected_components_close_transitively(spark):
     )
     got = {r.record: r.component for r in connected_components(links).collect()}
     assert got == {"b": "b", "c": "b", "d": "b", "e": "e", "f": "f", "a": "a"}
+
+
+def test_distinct_count_methods_agree_within_bound(spark):
+    from tidewater.operators.approximate import approx_distinct
+
+    rows = [(g, v) for g in ("a", "b", None) for v in range(3000 if g else 40)] * 2
+    df = spark.createDataFrame(rows, "g string, v int")
+    exact = {r.g: r.n for r in approx_distinct(df, ["g"], "v", "n", method="exact").collect()}
+    sketch = {r.g: r.n for r in approx_distinct(df, ["g"], "v", "n", method="sketch").collect()}
+    assert exact == {"a": 3000.0, "b": 3000.0, None: 40.0}
+    assert set(sketch) == set(exact) and all(abs(sketch[k] - exact[k]) <= 0.05 * exact[k] for k in exact)

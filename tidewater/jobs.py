@@ -372,7 +372,8 @@ def approx_distinct_travellers_port_day(spark: SparkSession, source_dir: str) ->
     rows = raw.arrival_records(spark, source_dir).select(
         sas_day_to_date("arrdate").alias("arrival_date"), "i94port", "cicid"
     ).where(F.col("arrival_date").isNotNull())
-    return approx.approx_distinct(rows, ["arrival_date", "i94port"], "cicid", "travellers")
+    # Every task sees most of the (day, port) grid, so the exact count is the cheaper plan.
+    return approx.approx_distinct(rows, ["arrival_date", "i94port"], "cicid", "travellers", method="exact")
 
 
 def _write_quarantine(spark: SparkSession, source_dir: str, name: str, bad: DataFrame) -> DataFrame:

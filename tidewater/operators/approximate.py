@@ -1,6 +1,7 @@
 """Approximate summaries with stated error bounds, all mergeable on the map side.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``);
+* distinct counts use HyperLogLog++ (``approx_count_distinct``) when groups are few,
+  and an exact two-phase count when each task sees many small groups;
 * quantiles use Spark's Greenwald-Khanna style sketch (``percentile_approx``), whose
   rank error is at most 1/accuracy of the group's rows and which returns stored values;
 * shares of frequent values use exact per-value counts, which are combined on the
@@ -21,12 +22,30 @@ QUANTILE_ACCURACY = 1000
 
 
 def approx_distinct(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str, rsd: float = DISTINCT_RSD
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    out_col: str,
+    rsd: float = DISTINCT_RSD,
+    method: str = "exact",
 ) -> DataFrame:
-    """Estimated number of distinct ``value_col`` per group."""
-    return df.groupBy(*group_cols).agg(
-        F.approx_count_distinct(value_col, rsd=rsd).cast("double").alias(out_col)
-    )
+    """Number of distinct ``value_col`` per group, within relative deviation ``rsd``.
+
+    ``method="sketch"`` merges HyperLogLog++ sketches: the right choice when groups are
+    few and large, since each group then costs a fixed buffer. Spark keeps the sketch's
+    registers dense (about 12 KB per group at 1%), so when every task sees many groups
+    (a day x port grid, for instance) the partial buffers outweigh the keys themselves;
+    ``method="exact"`` then counts with a two-phase distinct aggregation - de-duplicated
+    (group, value) keys are combined on the map side and shuffled once - which is
+    cheaper there and meets any stated error by construction.
+    """
+    if method == "sketch":
+        agg = F.approx_count_distinct(value_col, rsd=rsd)
+    elif method == "exact":
+        agg = F.count_distinct(value_col)
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return df.groupBy(*group_cols).agg(agg.cast("double").alias(out_col))
 
 
 def approx_quantiles(
