@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import shuffle_partitions
+
 MAX_BROADCAST_BYTES_CONF = "spark.tidewater.broadcast.maxBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 SALT_BUCKETS_CONF = "spark.tidewater.join.saltBuckets"
@@ -42,7 +44,7 @@ def _salt_buckets(df: DataFrame) -> int:
     configured = spark.conf.get(SALT_BUCKETS_CONF, None)
     if configured:
         return max(1, int(configured))
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return shuffle_partitions(spark)
 
 
 def checked_join(

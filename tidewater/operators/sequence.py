@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_dir
+from tidewater.session import checkpoint_dir, shuffle_partitions
 
 
 def _sort_key(columns: Sequence[str]) -> list[Column]:
@@ -36,7 +36,7 @@ def sequential_id(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = partitions or shuffle_partitions(spark)
     ranged = df.repartitionByRange(n, *_sort_key(order)).sortWithinPartitions(*_sort_key(order))
     fixed = ranged.checkpoint(eager=True)
     local = fixed.withColumn("_range", F.spark_partition_id()).withColumn(

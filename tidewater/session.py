@@ -54,3 +54,13 @@ def lake_root(spark: SparkSession, source_dir: str, purpose: str | None = None)
         tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
         base = scratch_dir(spark, f"lake-{tag}")
     return f"{base}-{purpose}" if purpose else base
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """``spark.sql.shuffle.partitions`` as a number; the default parallelism when it is
+    not a plain number (some platforms set it to 'auto')."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return max(1, spark.sparkContext.defaultParallelism)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import TableSpec
+from tidewater.session import shuffle_partitions
 
 POINTER = "_CURRENT"
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -113,7 +114,7 @@ def laid_out_for_write(df: DataFrame, spec: TableSpec) -> DataFrame:
     if not spec.partition_by:
         return data
     if spec.many_partitions:
-        writers = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        writers = shuffle_partitions(df.sparkSession)
         return data.repartition(writers, *spec.partition_by)
     return data.hint("rebalance", *spec.partition_by)
 
