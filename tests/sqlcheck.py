@@ -11,14 +11,27 @@ import duckdb
 RAW_TABLES = ("arrival_records", "article_metadata", "article_updates", "city_demographics", "label_source_lines")
 
 
-def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+# Spark type -> DuckDB type name of the same values.
+SAME_TYPE = {
+    "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "float": "FLOAT", "date": "DATE",
+    "string": "VARCHAR", "boolean": "BOOLEAN", "array<string>": "VARCHAR[]",
+}
+
+
+def duckdb_result(source_dir: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     for name in RAW_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
+    types = [str(d[1]) for d in cur.description]
     rows = cur.fetchall()
     con.close()
+    return cols, types, rows
+
+
+def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    cols, _types, rows = duckdb_result(source_dir, sql)
     return cols, rows
 
 
@@ -39,10 +52,12 @@ def normalized(rows) -> Counter:
 
 
 def assert_same_rows(spark_df, source_dir: str, sql: str) -> int:
-    """The Spark DataFrame and the SQL give the same columns and the same multiset of rows."""
-    cols, expected = duckdb_rows(source_dir, sql)
+    """The Spark DataFrame and the SQL give the same columns, types and multiset of rows."""
+    cols, types, expected = duckdb_result(source_dir, sql)
     got = [tuple(r) for r in spark_df.collect()]
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    spark_types = [SAME_TYPE.get(f.dataType.simpleString(), f.dataType.simpleString()) for f in spark_df.schema.fields]
+    assert spark_types == types, list(zip(cols, spark_types, types))
     e, g = normalized(expected), normalized(got)
     if e != g:
         missing = list((e - g).items())[:5]

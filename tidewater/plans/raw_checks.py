@@ -106,13 +106,13 @@ def quarantine_articles(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Reference SQL (DuckDB) over the raw tables as views.
 
 ARRIVAL_DUPLICATE_KEYS_SQL = """
-SELECT cicid, sum(n) AS row_count, count(*) AS distinct_rows
+SELECT cicid, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows
 FROM (SELECT *, count(*) AS n FROM arrival_records GROUP BY ALL) t
 GROUP BY cicid HAVING sum(n) > 1
 """
 
 ARTICLE_DUPLICATE_KEYS_SQL = """
-SELECT cord_uid, sum(n) AS row_count, count(*) AS distinct_rows
+SELECT cord_uid, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows
 FROM (SELECT *, count(*) AS n FROM article_metadata GROUP BY ALL) t
 GROUP BY cord_uid HAVING sum(n) > 1
 """
