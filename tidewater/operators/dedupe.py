@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _nulls_last_struct(columns: Sequence[str]) -> Column:
-    # Struct ordering puts NULL fields first; a leading "is null" flag per field
-    # moves them last while keeping the field's own ascending order.
+def nulls_last_struct(columns: Sequence[str]) -> Column:
+    """A struct that orders like ``columns`` ascending with NULLs last (fields ``_v0``...).
+
+    Struct ordering puts NULL fields first; a leading "is null" flag per field moves
+    them last while keeping the field's own ascending order.
+    """
     parts = []
     for i, c in enumerate(columns):
         parts.append(F.col(c).isNull().alias(f"_n{i}"))
@@ -42,7 +45,7 @@ def first_per_key(
     rest = [c for c in df.columns if c not in key and c not in order]
     packed = (
         df.groupBy(*key)
-        .agg(F.min(F.struct(_nulls_last_struct(order).alias("o"), *[F.col(c) for c in rest])).alias("_m"))
+        .agg(F.min(F.struct(nulls_last_struct(order).alias("o"), *[F.col(c) for c in rest])).alias("_m"))
     )
     out = [F.col(c) for c in key]
     out += [F.col(f"_m.o._v{i}").alias(c) for i, c in enumerate(order)]

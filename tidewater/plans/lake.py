@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,14 +46,20 @@ class RawInputs:
 def _dimension_builders(
     spark: SparkSession, raw: RawInputs, entries_holder: dict[str, DataFrame]
 ) -> list[tuple[schemas.TableSpec, Callable[[], DataFrame]]]:
-    # The label entries feed four dimensions; they are parsed once and cached.
+    # The label entries feed four dimensions and one aggregate of the arrival records
+    # feeds two; each is computed once and kept for the writes that share it.
 
     def entries() -> DataFrame:
         return entries_holder.setdefault("e", label_entries(raw.label_lines).cache())
 
+    def records() -> DataFrame:
+        return entries_holder.setdefault(
+            "records", dims.record_number_aggregate(raw.arrivals).persist(StorageLevel.MEMORY_AND_DISK)
+        )
+
     return [
-        (schemas.TRAVELLER, lambda: dims.traveller_dimension(raw.arrivals)),
-        (schemas.ARRIVAL, lambda: dims.arrival_dimension(raw.arrivals)),
+        (schemas.TRAVELLER, lambda: dims.traveller_from_aggregate(records())),
+        (schemas.ARRIVAL, lambda: dims.arrival_from_aggregate(records())),
         (schemas.NEWS, lambda: dims.news_dimension(raw.articles)),
         (schemas.DEMOGRAPHICS, lambda: dims.demographics_dimension(raw.demographics)),
         (schemas.COUNTRY, lambda: dims.country_dimension(entries())),
@@ -118,6 +125,15 @@ def build_lake(
     if any(spec.name in LABEL_TABLES for spec, _ in todo):
         # The four label tables share one parse of the label file, cached on first use.
         cached["e"] = label_entries(raw.label_lines).cache()
+    record_tables = {schemas.ARRIVAL.name, schemas.TRAVELLER.name}
+    if len(record_tables & rebuilt) == 1:
+        # Only one of the two is missing: build it on its own instead of sharing.
+        todo = [
+            (spec, (lambda: dims.arrival_dimension(raw.arrivals)) if spec.name == schemas.ARRIVAL.name
+             else (lambda: dims.traveller_dimension(raw.arrivals)) if spec.name == schemas.TRAVELLER.name
+             else build)
+            for spec, build in todo
+        ]
     try:
         # The dimensions are independent: their writes run as concurrent Spark jobs, the
         # large tables submitted first, so the small ones fill the cores left idle.
