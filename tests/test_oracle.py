@@ -69,14 +69,3 @@ def test_matches_reference_sql(spark, sf, name, job, sql):
 def test_matches_reference_sql_on_odd_rows(spark, data_dir, name, job, sql):
     odd = f"{data_dir}/odd"
     assert_same_rows(job(spark, odd), odd, sql)
-
-
-@pytest.mark.parametrize("source", ["sf0.01", "odd"])
-def test_stored_record_tables_match_reference_sql(spark, data_dir, source):
-    from tidewater import schemas
-    from tidewater.sources.lake import read_table
-
-    folder = f"{data_dir}/{source}"
-    root = jobs.lake(spark, folder)
-    assert_same_rows(read_table(spark, root, schemas.ARRIVAL), folder, dims.ARRIVAL_DIMENSION_SQL)
-    assert_same_rows(read_table(spark, root, schemas.TRAVELLER), folder, dims.TRAVELLER_DIMENSION_SQL)

@@ -19,7 +19,7 @@ from tidewater.functions import (
     parse_iso_date,
     sas_day_to_date,
 )
-from tidewater.operators.dedupe import first_per_key, nulls_last_struct
+from tidewater.operators.dedupe import first_per_key
 from tidewater.operators.sequence import sequential_id
 from tidewater.sources.labels import LABEL_ENTRIES_SQL, block_entries, label_entries
 
@@ -39,25 +39,18 @@ def traveller_dimension(arrivals: DataFrame) -> DataFrame:
     The key is the cicid written as '<digits>.0'. Among a cicid's rows the kept values
     are the first by (birth year, gender, visa type), NULLs last.
     """
-    projected = arrivals.select(F.col("cicid"), *_traveller_exprs())
-    kept = first_per_key(projected, ["cicid"])
-    return kept.select(cicid_text("cicid").alias("imm_per_cic_id"), *schemas.TRAVELLER.columns[1:])
-
-
-def _traveller_exprs() -> list:
-    return [
+    projected = arrivals.select(
+        F.col("cicid"),
         double_to_int("biryear").alias("imm_person_birth_year"),
         F.col("gender").alias("imm_person_gender"),
         F.col("visatype").alias("imm_visatype"),
-    ]
+    )
+    kept = first_per_key(projected, ["cicid"])
+    return kept.select(cicid_text("cicid").alias("imm_per_cic_id"), *schemas.TRAVELLER.columns[1:])
 
 
 def _arrival_columns(arrivals: DataFrame) -> DataFrame:
-    return arrivals.select(*_arrival_exprs())
-
-
-def _arrival_exprs() -> list:
-    return [
+    return arrivals.select(
         double_to_int("cicid").alias("imm_main_cic_id"),
         double_to_int("i94yr").alias("imm_year"),
         double_to_int("i94mon").alias("imm_month"),
@@ -70,7 +63,7 @@ def _arrival_exprs() -> list:
         F.col("i94addr").alias("imm_address"),
         F.col("airline").alias("imm_airline"),
         F.col("fltno").alias("imm_flight_no"),
-    ]
+    )
 
 
 def arrival_dimension(arrivals: DataFrame) -> DataFrame:
@@ -82,36 +75,6 @@ def arrival_dimension(arrivals: DataFrame) -> DataFrame:
     return first_per_key(_arrival_columns(arrivals), ["imm_main_cic_id"])
 
 
-def record_number_aggregate(arrivals: DataFrame) -> DataFrame:
-    """One row per record number carrying both dimensions' kept values.
-
-    Each table keeps its own tie rule (two ``min`` aggregates over NULLs-last structs),
-    but the raw records are shuffled by record number once instead of twice. Record
-    numbers are whole numbers, so grouping by the raw value and by its int form agree.
-    """
-    projected = arrivals.select(F.col("cicid"), *_arrival_exprs()[1:], *_traveller_exprs())
-    return projected.groupBy("cicid").agg(
-        F.min(nulls_last_struct(schemas.ARRIVAL.columns[1:])).alias("_t"),
-        F.min(nulls_last_struct(schemas.TRAVELLER.columns[1:])).alias("_p"),
-    )
-
-
-def arrival_from_aggregate(records: DataFrame) -> DataFrame:
-    """The arrival dimension out of :func:`record_number_aggregate`."""
-    return records.select(
-        double_to_int("cicid").alias("imm_main_cic_id"),
-        *[F.col(f"_t._v{i}").alias(c) for i, c in enumerate(schemas.ARRIVAL.columns[1:])],
-    )
-
-
-def traveller_from_aggregate(records: DataFrame) -> DataFrame:
-    """The traveller dimension out of :func:`record_number_aggregate`."""
-    return records.select(
-        cicid_text("cicid").alias("imm_per_cic_id"),
-        *[F.col(f"_p._v{i}").alias(c) for i, c in enumerate(schemas.TRAVELLER.columns[1:])],
-    )
-
-
 def arrival_month(arrivals: DataFrame, year: int, month: int) -> DataFrame:
     """The arrival dimension of one filing month, built from that month's rows alone."""
     rows = arrivals.where((F.col("i94yr") == F.lit(float(year))) & (F.col("i94mon") == F.lit(float(month))))
