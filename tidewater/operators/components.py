@@ -1,14 +1,13 @@
-"""Connected components of a bipartite graph of records and shared identifiers.
+"""Connected components of a graph given as links between two ids.
 
-Each record starts with its own id as label. Every round, an identifier takes the
-smallest label among its records, and a record takes the smallest label among its
-identifiers; labels only decrease, so the loop ends once no label changes, after about
-as many rounds as the longest chain of links. Both steps are grouped ``min``
-aggregations, combined on the map side, so an identifier shared by a large share of
-the records costs one partial row per task.
+Every round has two steps. In the first, each node points its larger neighbours at the
+smallest id it sees; in the second, it points its smaller neighbours (and itself) there.
+Chains halve with every round, so the number of rounds grows with the logarithm of the
+longest chain; the loop ends when a round changes no link.
 
-Each round's labels are checkpointed into the shared checkpoint folder, which keeps
-the plan short and lets a lost executor recompute only the last round.
+A node with a large share of all links is safe: its smallest neighbour comes from a
+grouped ``min``, combined on the map side, and the joins can be split by adaptive
+execution. Every round ends in a checkpoint in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -19,32 +18,54 @@ from pyspark.sql import functions as F
 from tidewater.session import checkpoint_dir
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of (record, ident) links: returns (record, component) where the
-    component is the smallest record id reachable through shared identifiers.
+def _digest(links: DataFrame) -> tuple:
+    row = links.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("x")).first()
+    return row["n"], row["x"]
 
-    Records whose ``ident`` is NULL still appear, each alone unless linked otherwise.
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """Components of the undirected links in the first two columns of ``links``.
+
+    Returns (node, component) for every node with a link to another one, except the
+    smallest of each component; ``component`` is that smallest id. Links with a NULL end
+    and links of a node to itself are left out.
     """
     checkpoint_dir(links.sparkSession)
-    edges = links.where(F.col("ident").isNotNull()).select("record", "ident").distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = links.select("record").distinct().withColumn("label", F.col("record")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        ident_label = edges.join(labels, "record").groupBy("ident").agg(F.min("label").alias("label"))
-        offered = edges.join(ident_label, "ident").groupBy("record").agg(F.min("label").alias("offer"))
-        updated = (
-            labels.join(offered, "record", "left")
-            .select(
-                "record",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_moved"),
-            )
-            .checkpoint(eager=True)
-        )
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
+    a, b = (F.col(c) for c in links.columns[:2])
+    current = (
+        links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+        .where(a.isNotNull() & b.isNotNull() & (F.col("u") > F.col("v")))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    before = _digest(current)
+    while before[0]:
+        both = current.union(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        upward = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        nearest = upward.groupBy("u").agg(F.min("v").alias("low"))
+        downward = upward.join(nearest, "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        current = downward.union(nearest).distinct().checkpoint(eager=True)
+        after = _digest(current)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+        before = after
+    return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """Components of (record, ident) rows, where records sharing an ident are linked.
+
+    Returns (record, component), the component being the smallest record id reachable.
+    A record whose ``ident`` is NULL still appears, alone unless linked otherwise. An
+    ident links its records through the smallest of them, so that a widely shared ident
+    gives one link per record.
+    """
+    rows = memberships.select("record", "ident").distinct()
+    lowest = rows.where(F.col("ident").isNotNull()).groupBy("ident").agg(F.min("record").alias("low"))
+    roots = component_roots(rows.join(lowest, "ident").select("record", "low"))
+    return (
+        memberships.select("record").distinct()
+        .join(roots.withColumnRenamed("node", "record"), "record", "left")
+        .select("record", F.coalesce("component", "record").alias("component"))
+    )
