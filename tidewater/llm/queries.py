@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.contamination import find_contamination
 from tidewater.llm.mixing import mix_documents
+from tidewater.llm.near_duplicates import near_duplicates
+from tidewater.llm.repeated_spans import remove_repeats
 from tidewater.llm.sharding import balanced_shards
-from tidewater.llm.tables import read_table
+from tidewater.llm.tables import new_folder, read_table
+from tidewater.llm.token_counts import count_tokens
+from tidewater.llm.token_files import read_token_files, write_token_files
+from tidewater.llm.tokens import tokenizer_json
+from tidewater.llm.vector_search import top_inner_products
 
 
 def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,3 +42,36 @@ def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return mix_documents(read_table(spark, source_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "repeats", "part"
     )
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
+    return count_tokens(read_table(spark, source_dir, "documents"), tokenizer_json())
+
+
+def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents written as Huffman-coded token ids, each ended by id 1, and read back."""
+    path = new_folder(spark, "token-files")
+    write_token_files(read_table(spark, source_dir, "documents"), path, tokenizer_json(), end_id=1)
+    return read_token_files(spark, path, with_ids=False)
+
+
+def remove_repeated_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    return remove_repeats(read_table(spark, source_dir, "documents")).drop("kept")
+
+
+def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words of every document that stand in a passage of ten benchmark words."""
+    docs, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).drop("near")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents linked at a shingle similarity of 0.85, each with its group's first document."""
+    return near_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    return top_inner_products(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)

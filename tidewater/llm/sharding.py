@@ -74,7 +74,9 @@ def balanced_shards(
                 .where("_all > 1")
                 .select(F.col("_value").alias(f"_value{i}"), F.struct("_top.same", "_top.tie", "_top.shard", F.col("_all").alias("all")).alias(f"_top{i}"))
             )
-            wish = wish.join(top, value == F.col(f"_value{i}"), "left").drop(f"_value{i}")
+            # Stored, so that both sides of the join are plain rows: Spark can then split the
+            # rows of a value that has a large share of them.
+            wish = wish.join(stored(top, "shard-tops"), value == F.col(f"_value{i}"), "left").drop(f"_value{i}")
             best = F.greatest(best, F.col(f"_top{i}")) if i else F.col("_top0")
         wish = stored(
             wish.withColumn("_best", best)

@@ -14,13 +14,18 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
 
     Later jobs read the stored rows: the plan behind them ends here, and a lost executor
     costs a read and no recomputation. Every call writes a new folder.
     """
     spark = df.sparkSession
-    path = f"{scratch_dir(spark, 'llm')}/{purpose}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    path = new_folder(spark, purpose)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared checkpoint folder that no other run uses."""
+    return f"{scratch_dir(spark, 'llm')}/{purpose}-{uuid.uuid4().hex}"
