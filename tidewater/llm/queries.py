@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.contamination import find_contamination
+from tidewater.llm.labelled import remainder
 from tidewater.llm.mixing import mix_documents
 from tidewater.llm.near_duplicates import near_duplicates
+from tidewater.llm.quality import fit_quality, score_quality
 from tidewater.llm.repeated_spans import remove_repeats
 from tidewater.llm.sharding import balanced_shards
 from tidewater.llm.tables import new_folder, read_table
 from tidewater.llm.token_counts import count_tokens
 from tidewater.llm.token_files import read_token_files, write_token_files
 from tidewater.llm.tokens import tokenizer_json
+from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.llm.vector_search import top_inner_products
 
 
@@ -75,3 +78,24 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others."""
     return top_inner_products(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from three quarters of the labels."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    held_out = remainder("doc_id", 4) == 2
+    model = fit_toxicity(docs, labels, ~held_out)
+    return _predictions(score_toxicity(docs.select("doc_id", "text"), model), held_out)
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labels."""
+    docs, labels = (read_table(spark, source_dir, name) for name in ("documents", "labels"))
+    held_out = remainder("doc_id", 5) == 0
+    model = fit_quality(docs, labels, ~held_out)
+    return _predictions(score_quality(docs.select("doc_id", "text"), model), held_out)
