@@ -8,8 +8,8 @@ child named by one chosen minwise value, so that two sets stay together with a p
 equal to their similarity. A node of few members is a leaf, and all its pairs are compared
 by their minwise values; pairs far below the threshold are dropped. A leaf gives a pair at
 0.85 or more in one tree with probability 0.85 or, where common passages fill the first
-node, 0.85 to the power of the levels needed; ten trees together miss about one in ten
-million, or one in ten thousand at three levels.
+node, 0.85 to the power of the levels needed; twenty trees together miss fewer than one in
+ten million, even at three levels.
 
 Members that stay together down to the last level are many documents almost alike. They
 are dealt into blocks at random, other ones in every tree, and the most central member of
@@ -152,7 +152,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) ->
 
 
 def near_duplicates(
-    docs: DataFrame, percent: int = 85, length: int = 5, trees: int = 10, levels: int = 8, most: int = 48
+    docs: DataFrame, percent: int = 85, length: int = 5, trees: int = 20, levels: int = 8, most: int = 48
 ) -> DataFrame:
     """Link documents whose sets of ``length``-word runs have a similarity of ``percent`` or more.
 
