@@ -4,8 +4,9 @@ Rows that agree in a link column are neighbours. Every row starts in a shard dra
 its row's hash, and a few rounds of joins move rows towards the shard where most of
 their neighbours are. A round admits only as many moves into a shard as its quota of
 rows allows: when more want in, a share of the groups is admitted, whole groups at a
-time, and groups too large for that row by row. Each move that a round makes removes cut
-links; the rounds end early when nothing wants to move.
+time, and groups too large for that row by row. A shard that is full keeps its rows and
+takes no more, so that a group too large for one shard fills the next. The rounds end early
+when nothing wants to move.
 
 Afterwards the rows are numbered in the order (shard, link value, id) and the numbering
 is cut into equal runs. Counts then differ by one row at most, and only rows at the edge
@@ -43,7 +44,7 @@ def balanced_shards(
     id_column: str,
     link_columns: Sequence[str],
     shards: int,
-    rounds: int = 4,
+    rounds: int = 10,
     slack: float = 0.25,
 ) -> DataFrame:
     """``rows`` with ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard).
@@ -59,12 +60,16 @@ def balanced_shards(
     start = F.pmod(F.xxhash64(F.lit("start"), *[F.col(c) for c in (id_column, *link_columns)]), F.lit(shards))
     state = stored(rows.withColumn("_shard", start.cast("int")), "shards")
     total = state.count()
+    quota = (1 + slack) * total / shards
     for turn in range(rounds if total else 0):
+        load = dict(state.groupBy("_shard").count().collect())
+        load = [load.get(s, 0) for s in range(shards)]
+        is_open = F.col("_shard").isin([s for s in range(shards) if load[s] < 0.98 * quota])
         wish = state
         best = F.lit(None).cast("struct<same:bigint,tie:bigint,shard:int,all:bigint>")
         for i, link in enumerate(link_columns):
             value = F.col(link)
-            there = state.where(value.isNotNull()).groupBy(value.alias("_value"), "_shard").agg(F.count(F.lit(1)).alias("_n"))
+            there = state.where(value.isNotNull() & is_open).groupBy(value.alias("_value"), "_shard").agg(F.count(F.lit(1)).alias("_n"))
             top = (
                 there.groupBy("_value")
                 .agg(
@@ -80,7 +85,7 @@ def balanced_shards(
             best = F.greatest(best, F.col(f"_top{i}")) if i else F.col("_top0")
         wish = stored(
             wish.withColumn("_best", best)
-            .withColumn("_to", F.coalesce("_best.shard", "_shard"))
+            .withColumn("_to", F.when(is_open, F.coalesce("_best.shard", "_shard")).otherwise(F.col("_shard")))
             .withColumn("_all", F.col("_best.all"))
             .select(*state.columns, "_to", "_all"),
             "shard-wishes",
@@ -89,8 +94,6 @@ def balanced_shards(
         moves = {(r["_shard"], r["_to"]): r["n"] for r in counts if r["_shard"] != r["_to"]}
         if not moves:
             break
-        load = [sum(r["n"] for r in counts if r["_shard"] == s) for s in range(shards)]
-        quota = (1 + slack) * total / shards
         share = F.element_at(F.array(*[F.lit(x) for x in _admitted(moves, load, quota)]), F.col("_to") + 1)
         # A group of over a tenth of a shard is admitted row by row, others as a whole.
         unit = F.when(F.col("_all") * 10 * shards > total, F.xxhash64(F.lit(turn), id_column)).otherwise(
