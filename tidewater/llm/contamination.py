@@ -31,6 +31,7 @@ _WORDS = bytes(
     c + 32 if 0x41 <= c <= 0x5A else c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else 0x20 for c in range(256)
 )
 
+_SUMS = "doc bigint, n_words bigint, n_hit bigint, items array<string>, n_items bigint, items_sha256 string, contaminated boolean, near array<string>"
 _SEGMENT = "doc_ids binary, contents binary, starts binary, terms binary, counts binary, positions binary"
 
 
@@ -135,8 +136,9 @@ def _near(segment: _Segment, terms: list[int], within: int) -> np.ndarray:
     return at
 
 
-def _matches(docs: DataFrame, items: list[tuple[str, list[bytes]]], window: int, within: int) -> DataFrame:
-    """Per document the stretches of words that ``items`` cover and the items found."""
+def _matches(docs: DataFrame, items: list[tuple[str, list[bytes]]], window: int, within: int, summed: bool) -> DataFrame:
+    """Per document the stretches of words that ``items`` cover and the items found, or their
+    sums, made by the same worker."""
     terms = {w: i + 1 for i, w in enumerate(sorted({w for _, words in items for w in words}))}
     index = build_index(docs, terms)
 
@@ -191,9 +193,32 @@ def _matches(docs: DataFrame, items: list[tuple[str, list[bytes]]], window: int,
                     ["doc", "content", "n_words", "spans", "items", "near"],
                 )
 
+    if summed:
+        return index.mapInArrow(lambda batches: _summed(match(batches)), _SUMS)
     return index.mapInArrow(match, "doc bigint, content bigint, n_words bigint, spans array<int>, items array<string>, near array<string>")
 
 
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Covered words and distinct items of every document."""
+    for batch in batches:
+        hit = []
+        for spans in batch.column("spans"):
+            marks = spans.values.to_numpy().reshape(-1, 2)
+            if not len(marks):
+                hit.append(0)
+                continue
+            edges = np.bincount(marks[:, 0], minlength=marks.max() + 1) - np.bincount(marks[:, 1], minlength=marks.max() + 1)
+            hit.append(int((np.cumsum(edges) > 0).sum()))
+        items = [sorted(set(x)) for x in batch.column("items").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc"), batch.column("n_words"), pa.array(hit, pa.int64()), pa.array(items, pa.list_(pa.string())), pa.array(map(len, items), pa.int64()),
+                pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in items], pa.string()), pa.array([n > 0 for n in hit], pa.bool_()), batch.column("near"),
+            ],
+            ["doc", "n_words", "n_hit", "items", "n_items", "items_sha256", "contaminated", "near"],
+        )
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, within: int = 0, block_bytes: int = 16 << 20
 ) -> DataFrame:
@@ -219,35 +244,14 @@ def find_contamination(
     for block in range(blocks):
         part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else texts
         items = [(name, benchmark_words(text.encode() if text else None)) for name, text in part.toLocalIterator()]
-        matches = _matches(source, items, window, within)
+        matches = _matches(source, items, window, within, blocks == 1)
         found = matches if found is None else found.union(matches)
     if blocks > 1:
         lists = [F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near")]
         copies = (F.count(F.lit(1)) / blocks).cast("int").alias("copies")
         found = found.groupBy("doc", "content", "n_words").agg(*lists, copies)
         found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copy", "copies")
+        found = stored(found, "matches").mapInArrow(_summed, _SUMS)
 
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = []
-            for spans in batch.column("spans"):
-                marks = spans.values.to_numpy().reshape(-1, 2)
-                if not len(marks):
-                    hit.append(0)
-                    continue
-                edges = np.bincount(marks[:, 0], minlength=marks.max() + 1) - np.bincount(marks[:, 1], minlength=marks.max() + 1)
-                hit.append(int((np.cumsum(edges) > 0).sum()))
-            items = [sorted(set(x)) for x in batch.column("items").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc"), batch.column("n_words"), pa.array(hit, pa.int64()), pa.array(items, pa.list_(pa.string())), pa.array(map(len, items), pa.int64()),
-                    pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in items], pa.string()), pa.array([n > 0 for n in hit], pa.bool_()), batch.column("near"),
-                ],
-                ["doc", "n_words", "n_hit", "items", "n_items", "items_sha256", "contaminated", "near"],
-            )
-
-    result = found.select("doc", "n_words", "spans", "items", "near").mapInArrow(
-        sum_up, "doc bigint, n_words bigint, n_hit bigint, items array<string>, n_items bigint, items_sha256 string, contaminated boolean, near array<string>"
-    )
     kind = docs.schema["doc_id"].dataType
-    return result.select(F.nullif("doc", F.lit(np.iinfo(np.int64).min)).cast(kind).alias("doc_id"), *result.columns[1:])
+    return found.select(F.nullif("doc", F.lit(np.iinfo(np.int64).min)).cast(kind).alias("doc_id"), *found.columns[1:])

@@ -44,7 +44,7 @@ class WordTokens(dict):
     the table is full it is set aside, and only words seen again come back from there.
     """
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
         super().__init__()
         if not splits_at_spaces(tokenizer):
             raise ValueError("the tokenizer keeps white space, so its words can't be encoded apart")

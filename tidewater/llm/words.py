@@ -40,7 +40,7 @@ class WordHashes(dict):
     ``limit`` bounds the number of words kept; the table starts anew beyond it.
     """
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 250_000):
         super().__init__()
         self.limit = limit
 
