@@ -88,6 +88,11 @@ def test_connected_components_close_transitively(spark):
     assert got == {"b": "b", "c": "b", "d": "b", "e": "e", "f": "f", "a": "a"}
 
 
+def test_connected_components_follow_long_chains(spark):
+    chain = spark.range(500).selectExpr("id as record", "explode(array(id, id + 1)) as ident")
+    assert {r.component for r in connected_components(chain).collect()} == {0}
+
+
 def test_distinct_count_methods_agree_within_bound(spark):
     from tidewater.operators.approximate import approx_distinct
 

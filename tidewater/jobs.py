@@ -210,9 +210,10 @@ def fact_fanout_by_port_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arrival_news_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Five qualifying rows, by a Spark SQL query over the lake's tables as views."""
+    """Five arrivals of 2016 with an article of their arrival day, from the lake's views."""
     register_views(spark, lake(spark, source_dir), [schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS])
-    return fact_plans.arrival_news_preview_sql(spark)
+    names = ("immigration_main_information", "df_immigration_personal", "news_article_data")
+    return fact_plans.arrival_news_preview(*map(spark.table, names))
 
 
 def label_catalog(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -209,40 +209,25 @@ def notification_digest(
     return notification_rows(arrival, traveller, news, demographics, port, flt).select(*DIGEST_COLUMNS)
 
 
-# Spark SQL over the lake's views: 2016 arrivals with their travellers, then the
-# articles published on the arrival day, a few rows of them.
-ARRIVAL_NEWS_PREVIEW_SPARK_SQL = """
-WITH arrivals AS (
-  SELECT a.*, p.*
-  FROM immigration_main_information a
-  JOIN df_immigration_personal p
-    ON p.imm_per_cic_id = concat(CAST(a.imm_main_cic_id AS STRING), '.0')
-  WHERE a.imm_year = {year}
-),
-with_news AS (
-  SELECT arrivals.*, n.*
-  FROM arrivals
-  JOIN news_article_data n ON n.news_publish_time = arrivals.imm_arrival_date
-)
-SELECT * FROM with_news LIMIT {n}
-"""
-
-
-def arrival_news_preview_sql(spark: SparkSession, n: int = 5, year: int = 2016) -> DataFrame:
-    """The preview as a Spark SQL query over views registered by ``sources.views``."""
-    return spark.sql(ARRIVAL_NEWS_PREVIEW_SPARK_SQL.format(n=int(n), year=int(year)))
-
-
 def arrival_news_preview(
     arrival: DataFrame, traveller: DataFrame, news: DataFrame, n: int = 5, year: int = 2016
 ) -> DataFrame:
-    """Up to ``n`` qualifying rows of (arrival of ``year``) x traveller x same-day article."""
-    a = arrival.where((F.col("imm_year") == F.lit(year)) & F.col("imm_arrival_date").isNotNull())
-    dated = news.where(F.col("news_publish_time").isNotNull())
-    ap = arrivals_with_travellers(a, traveller)
-    joined = checked_join(ap, dated, [("imm_arrival_date", "news_publish_time")])
+    """``n`` arrivals of ``year`` with their traveller and an article of their arrival day.
+
+    A few arrivals on days that have articles are picked first, so that travellers and
+    articles are joined to those alone. Only when too few of them have a traveller are all
+    arrivals of such days joined; fewer than ``n`` rows then mean that no more exist.
+    """
     columns = schemas.ARRIVAL.columns + schemas.TRAVELLER.columns + schemas.NEWS.columns
-    return joined.select(*columns).limit(n)
+    days = news.select(F.col("news_publish_time").alias("imm_arrival_date")).distinct()
+    candidates = arrival.where(F.col("imm_year") == year).join(days, "imm_arrival_date", "left_semi")
+
+    def shown(arrivals: DataFrame) -> DataFrame:
+        known = arrivals_with_travellers(arrivals, traveller)
+        return known.join(news, F.col("imm_arrival_date") == F.col("news_publish_time")).select(*columns).limit(n)
+
+    few = shown(candidates.limit(20 * n))
+    return few if few.count() == n else shown(candidates)
 
 
 # Reference SQL (DuckDB) over the raw tables as views.
