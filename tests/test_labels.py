@@ -31,6 +31,18 @@ TEXT = [
     "value i94model 1 = 'Air' 2 = 'Sea' ;",
 ]
 
+# A made-up file whose statements spread over lines in every way the text allows.
+SPREAD_TEXT = [
+    "value",
+    "  i94model",
+    "  1 = 'Air'  2 =",
+    "  'Sea' /* it's open",
+    "  3 = 'Not an entry' ; */ 9",
+    "  = 'Not /* a comment'",
+    "; value $i94prtl 'AAA' = 'TWO",
+    "LINES; ONE LABEL' 'BBB'='B */ C'; value open 1 = 'never closed'",
+]
+
 
 def _lines(spark):
     return spark.createDataFrame([(i + 1, t) for i, t in enumerate(TEXT)], "line_no bigint, line string")
@@ -64,6 +76,30 @@ def test_entries_match_whole_text_sql(spark, scratch):
     assert normalized(got) == normalized(expected)
 
 
+def _spread_lines(spark, first_line=1):
+    return spark.createDataFrame(
+        [(i + first_line, t) for i, t in enumerate(SPREAD_TEXT)], "line_no bigint, line string"
+    )
+
+
+def test_statements_over_several_lines(spark):
+    expected = sorted([
+        ("i94model", 1, "1", "Air"),
+        ("i94model", 2, "2", "Sea"),
+        ("i94model", 3, "9", "Not /* a comment"),
+        ("$i94prtl", 1, "AAA", "TWO\nLINES; ONE LABEL"),
+        ("$i94prtl", 2, "BBB", "B */ C"),
+    ])
+    # Line numbers from 996 on put the text across the border of two scan blocks.
+    for first_line in (1, 993, 996):
+        got = sorted(tuple(r) for r in label_entries(_spread_lines(spark, first_line)).collect())
+        assert got == expected
+
+
+def test_no_lines_give_no_entries(spark):
+    assert label_entries(_lines(spark).where("false")).count() == 0
+
+
 def test_split_pieces(spark):
     got = sorted(tuple(r) for r in label_split_pieces(label_entries(_lines(spark))).collect())
     assert ("i94cntyl", 3, "103", "GAMMA", 2, "X") in got

@@ -1,70 +1,109 @@
 """The code-label description file: SAS ``value`` statements of code = 'label' entries.
 
-The file arrives as rows of (line_no, line). Rather than gluing it into one string on
-one task, each line is parsed where it lies:
-
-1. Tabs and carriage returns are dropped.
-2. Whether a line starts inside a ``/* ... */`` comment depends only on the last earlier
-   line that holds a comment delimiter, so that state is carried forward with a
-   distributed prefix scan; comment text is then cut from each line.
-3. Each line is cut into statement pieces at ``;`` outside quotes. A piece holding
-   ``value NAME`` opens block NAME, a lone ``;`` closes the open block, and the open
-   block is again carried forward over the pieces.
-4. Entries ``code = 'label'`` are extracted per piece; apostrophes are deleted (so a
-   doubled apostrophe disappears) and both sides are trimmed. An entry's position
-   in its block is a running count of earlier entries of the same block.
-
-Entries are expected to sit on one line, as SAS writes them.
+The file arrives as rows of (line_no, line) and is read as the one text that its lines
+make, without putting that text into one task:
+
+1. A line may start in plain code, inside a quoted text or inside a ``/* ... */``
+   comment. Each line is a small table "state at its start -> state at its end"; these
+   tables are chained over blocks of lines, which gives the state every line starts in.
+2. Comments are cut out and each line is split at ``;`` outside quotes. The number of
+   earlier ``;`` numbers the statements.
+3. The pieces of a statement are joined with newlines and parsed together, so a block
+   name, a code and its label may stand on different lines.
+
+Apostrophes are deleted (a doubled apostrophe disappears) and both sides are trimmed. A
+statement without its closing ``;`` is no block. Blocks of the same name count on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.sequence import carry_forward, exclusive_running_sum
+from tidewater.operators.sequence import exclusive_running_sum
 
-# A quoted SAS string; a doubled apostrophe stays inside it.
-_QUOTED = r"'(?:[^']|'')*'"
-# Statement pieces: runs of quoted or plain text without ';', or a lone ';'.
-_PIECE = rf"(?:{_QUOTED}|[^';])+|;"
-# value NAME, the name as written (a leading $ marks a character format).
-_VALUE_STATEMENT = r"(?i)\bvalue\s+(\$?[A-Za-z_][A-Za-z0-9_]*)"
-# One entry: a quoted or bare code, '=', a quoted label.
-_ENTRY = rf"({_QUOTED}|[^\s'=;]+)\s*=\s*({_QUOTED})"
+# States at the start of a line, and what to put before the line to read it from there.
+_PLAIN, _QUOTED, _COMMENT = 0, 1, 2
+_OPENERS = ("", "'", "/*")
+# A quoted text, a comment (either may be left open at the line's end), ';' or other code.
+_TOKEN = r"'[^']*(?:'|\z)|/\*.*?(?:\*/|\z)|;|[^'/;]+|/"
+# value NAME, the name as written (a leading $ marks a character format), and the rest.
+_VALUE_STATEMENT = r"(?is)^[^']*?\bvalue\s+(\$?[A-Za-z_][A-Za-z0-9_]*)(.*)$"
+# One entry: a quoted or bare code, '=', a quoted label; '' inside quotes is an apostrophe.
+_ENTRY = r"('[^']*(?:''[^']*)*'|[^\s'=;]+)\s*=\s*('[^']*(?:''[^']*)*')"
 
-# Pieces per line never reach this; it spreads (line, piece) into one ordered number.
-_PIECES_PER_LINE = 10_000
-# Lines per scan chunk.
-_CHUNK_LINES = 50_000
+# Lines per block of the state scan.
+_BLOCK_LINES = 1_000
 
 
-def _clean_text(c):
+def _clean_text(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, "'", ""))
 
 
-def _code_lines(lines: DataFrame) -> DataFrame:
-    """(line_no, text): each line with tabs, carriage returns and comments removed."""
-    raw = lines.select(
-        F.col("line_no").cast("bigint").alias("line_no"),
-        F.regexp_replace(F.col("line"), r"[\t\r]", "").alias("text"),
+def _end_state(text: Column) -> Column:
+    """The state after ``text``, read from plain code."""
+    last = F.try_element_at(F.regexp_extract_all(text, F.lit(_TOKEN), 0), F.lit(-1))
+    open_quote = last.startswith("'") & ((F.length(last) == 1) | ~last.endswith("'"))
+    open_comment = last.startswith("/*") & ((F.length(last) < 4) | ~last.endswith("*/"))
+    return F.when(open_quote, _QUOTED).when(open_comment, _COMMENT).otherwise(_PLAIN)
+
+
+def _with_start_state(lines: DataFrame) -> DataFrame:
+    """(line_no, text, state): each line without tabs and carriage returns, and the state it starts in."""
+    text = F.regexp_replace(F.coalesce("line", F.lit("")), r"[\t\r]", "")
+    marked = lines.select(F.col("line_no").cast("bigint").alias("line_no"), text.alias("text")).withColumn(
+        "ends", F.array(*[_end_state(F.concat(F.lit(opener), "text")) for opener in _OPENERS])
+    )
+    blocks = marked.groupBy(F.floor(F.col("line_no") / _BLOCK_LINES).alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "text", "ends"))).alias("lines")
     )
-    # A line holding a delimiter ends in the same state whichever state it starts in,
-    # so its end state can be computed as if it started outside a comment.
-    has_delimiter = F.col("text").contains("/*") | F.col("text").contains("*/")
-    ends_inside = F.regexp_replace(F.col("text"), r"/\*.*?\*/", "").contains("/*")
-    marked = raw.withColumn("_ends_inside", F.when(has_delimiter, ends_inside))
-    scanned = carry_forward(marked, "line_no", "_ends_inside", "_starts_inside", _CHUNK_LINES)
-    starts_inside = F.coalesce(F.col("_starts_inside"), F.lit(False))
-    text = F.col("text")
-    after_open_comment = F.when(
-        starts_inside,
-        F.when(text.contains("*/"), F.regexp_replace(text, r"^.*?\*/", "")).otherwise(F.lit("")),
-    ).otherwise(text)
-    without_comments = F.regexp_replace(
-        F.regexp_replace(after_open_comment, r"/\*.*?\*/", " "), r"/\*.*$", ""
+    through_block = F.aggregate(
+        "lines",
+        F.array(F.lit(_PLAIN), F.lit(_QUOTED), F.lit(_COMMENT)),
+        lambda states, line: F.transform(states, lambda state: line["ends"][state]),
+    )
+    # One row of three numbers per block of lines.
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("block", through_block.alias("ends")).select(
+        "block",
+        F.aggregate(F.collect_list("ends").over(earlier), F.lit(_PLAIN), lambda state, ends: ends[state]).alias("start"),
+    )
+    states = F.aggregate(
+        "lines",
+        F.array("start"),
+        lambda seen, line: F.concat(seen, F.array(line["ends"][F.element_at(seen, -1)])),
+    )
+    return (
+        blocks.join(starts, "block")
+        .withColumn("states", states)
+        .select(F.posexplode("lines").alias("i", "line"), "states")
+        .select("line.line_no", "line.text", F.col("states")[F.col("i")].alias("state"))
+    )
+
+
+def _statements(lines: DataFrame) -> DataFrame:
+    """(statement, code): the text of each statement that a ``;`` closes, without comments."""
+    opener = F.element_at(F.array(*map(F.lit, _OPENERS)), F.col("state") + 1)
+    tokens = F.regexp_extract_all(F.concat(opener, "text"), F.lit(_TOKEN), 0)
+    # A line holds no newline of its own, so newlines can mark where its statements end.
+    code = F.array_join(
+        F.transform(tokens, lambda t: F.when(t == ";", "\n").when(t.startswith("/*"), " ").otherwise(t)), ""
+    )
+    own_code = F.when(F.col("state") == _QUOTED, F.substring(code, 2, 1 << 30)).otherwise(code)
+    pieces = _with_start_state(lines).select("line_no", F.split(own_code, "\n").alias("pieces"))
+    numbered = exclusive_running_sum(
+        pieces.withColumn("closed", F.size("pieces") - 1), "line_no", "closed", "before"
+    )
+    return (
+        numbered.select("line_no", "before", "closed", F.posexplode("pieces").alias("i", "piece"))
+        .groupBy((F.col("before") + F.col("i")).alias("statement"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("line_no", "piece"))).alias("parts"),
+            F.max(F.col("i") < F.col("closed")).alias("complete"),
+        )
+        .where("complete")
+        .select("statement", F.array_join("parts.piece", "\n").alias("code"))
     )
-    return scanned.select("line_no", without_comments.alias("text"))
 
 
 def label_entries(lines: DataFrame) -> DataFrame:
@@ -73,45 +112,26 @@ def label_entries(lines: DataFrame) -> DataFrame:
     ``block`` is the name as written after ``value``; ``position`` is 1-based within
     the block. Labels keep inner spaces and commas.
     """
-    code = _code_lines(lines)
-    pieces = code.select(
-        "line_no", F.posexplode(F.regexp_extract_all("text", F.lit(_PIECE), 0)).alias("piece_no", "piece")
-    ).withColumn("_order", F.col("line_no") * F.lit(_PIECES_PER_LINE) + F.col("piece_no"))
-
-    unquoted = F.regexp_replace(F.col("piece"), _QUOTED, "''")
-    opens = F.when(unquoted.rlike(_VALUE_STATEMENT), F.regexp_extract(unquoted, _VALUE_STATEMENT, 1))
-    # '' marks "no open block" after a ';', so it still counts as a state change.
-    event = F.when(F.col("piece") == ";", F.lit("")).otherwise(opens)
-    marked = pieces.withColumn("_opens", opens).withColumn("_event", event)
-    scanned = carry_forward(
-        marked, "_order", "_event", "_open_before", _CHUNK_LINES * _PIECES_PER_LINE
+    body = F.regexp_extract("code", _VALUE_STATEMENT, 2)
+    blocks = (
+        _statements(lines)
+        .where(F.col("code").rlike(_VALUE_STATEMENT))
+        .select(
+            "statement",
+            F.regexp_extract("code", _VALUE_STATEMENT, 1).alias("block"),
+            F.arrays_zip(
+                F.regexp_extract_all(body, F.lit(_ENTRY), 1).alias("code"),
+                F.regexp_extract_all(body, F.lit(_ENTRY), 2).alias("label"),
+            ).alias("entries"),
+        )
+        .withColumn("n", F.size("entries"))
     )
-    block = F.coalesce(F.col("_opens"), F.col("_open_before"))
-    in_block = scanned.withColumn("block", block).where(
-        (F.col("block").isNotNull()) & (F.col("block") != "") & (F.col("piece") != ";")
-    )
-    # Entries after the value statement itself, so the block name is never read as a code.
-    body = F.when(
-        F.col("_opens").isNotNull(),
-        F.regexp_replace(F.col("piece"), r"(?is)^.*?\bvalue\s+\$?[A-Za-z_][A-Za-z0-9_]*", ""),
-    ).otherwise(F.col("piece"))
-    with_entries = in_block.withColumn("_body", body).withColumn(
-        "_entries",
-        F.arrays_zip(
-            F.regexp_extract_all("_body", F.lit(_ENTRY), 1).alias("code"),
-            F.regexp_extract_all("_body", F.lit(_ENTRY), 2).alias("label"),
-        ),
-    ).withColumn("_n", F.size("_entries"))
-    numbered = exclusive_running_sum(
-        with_entries, "_order", "_n", "_before", ["block"], _CHUNK_LINES * _PIECES_PER_LINE
-    )
-    return numbered.select(
-        "block", "_before", F.posexplode("_entries").alias("_i", "_e")
-    ).select(
+    numbered = exclusive_running_sum(blocks, "statement", "n", "before", ["block"])
+    return numbered.select("block", "before", F.posexplode("entries").alias("i", "entry")).select(
         "block",
-        (F.col("_before") + F.col("_i") + F.lit(1)).cast("int").alias("position"),
-        _clean_text(F.col("_e.code")).alias("code"),
-        _clean_text(F.col("_e.label")).alias("label"),
+        (F.col("before") + F.col("i") + 1).cast("int").alias("position"),
+        _clean_text(F.col("entry.code")).alias("code"),
+        _clean_text(F.col("entry.label")).alias("label"),
     )
 
 
@@ -155,7 +175,7 @@ LABEL_ENTRIES_SQL = """
 WITH doc AS (
   SELECT regexp_replace(
            regexp_replace(string_agg(line, chr(10) ORDER BY line_no), '[\\t\\r]', '', 'g'),
-           '/\\*(.|\\n)*?\\*/', ' ', 'g') AS body
+           '(''[^'']*'')|/\\*(?:.|\\n)*?\\*/', '\\1', 'g') AS body
   FROM label_source_lines
 ),
 blocks AS (
