@@ -1,5 +1,6 @@
 """Lake writes, reads, the fact's fan-out, checks and an interrupted build."""
 
+import dataclasses
 import datetime
 import os
 
@@ -12,7 +13,11 @@ from tidewater.plans import quality
 from tidewater.plans.fact import notification_fact
 from tidewater.plans.lake import RawInputs, build_lake, resume_build
 from tidewater.sources import raw
-from tidewater.sources.lake import POINTER, read_table, table_path, write_table
+from tidewater.plans.incremental import load_month
+from tidewater.plans.releases import upsert_news_table
+from tidewater.sources.lake import (
+    MAX_FOLDERS, POINTER, input_version, manifest, read_partitions, read_table, table_path, write_table,
+)
 
 
 def _raw(spark, source):
@@ -77,14 +82,15 @@ def test_build_then_check_passes_and_integrity_holds(spark, tiny, scratch):
 
 
 def test_seeded_fault_fails_the_check(spark, tiny, scratch):
-    build_lake(spark, _raw(spark, tiny), scratch, with_fact=False)
+    build_lake(spark, _raw(spark, tiny), scratch, tables=schemas.DIMENSIONS)
     visa = read_table(spark, scratch, schemas.VISA)
     write_table(visa.unionByName(visa.where(F.col("code_of_imm_visa") == 1)), scratch, schemas.VISA)
     report = quality.check_lake(spark, scratch, _raw(spark, tiny))
     failed = {(r.table_name, r.check_name) for r in report.collect() if not r.passed}
     assert failed == {("imm_visa", "duplicate_keys"), ("imm_visa", "row_count")}
-    with pytest.raises(quality.QualityCheckFailed):
+    with pytest.raises(quality.QualityCheckFailed) as failure:
         quality.require_passed(report)
+    assert failure.value.report.count() == 36
 
 
 def test_missing_table_is_reported(spark, scratch):
@@ -131,3 +137,82 @@ def test_salted_fallback_gives_the_same_fact(spark, tiny):
         assert normalized(tuple(r) for r in salted.collect()) == broadcast
     finally:
         spark.conf.unset("spark.tidewater.broadcast.maxBytes")
+
+
+def _article(key, day, title="t"):
+    return (key, "s", title, "l", None, day, "x", "u")
+
+
+def _articles(spark, *rows):
+    return spark.createDataFrame(list(rows), schemas.NEWS.schema)
+
+
+def _stored_articles(df):
+    return sorted((r.news_cord_uid, r.news_title, str(r.news_publish_time)) for r in df.collect())
+
+
+def test_merges_keep_earlier_reads_and_unmentioned_rows(spark, scratch):
+    first, second = datetime.date(2016, 4, 1), datetime.date(2016, 4, 2)
+    write_table(
+        _articles(spark, _article("a", None), _article("b", first), _article("c", second)), scratch, schemas.NEWS
+    )
+    before = read_table(spark, scratch, schemas.NEWS)
+    # More merges than a table may have folders, so that it is also joined into one.
+    for i in range(MAX_FOLDERS + 1):
+        release = _articles(spark, _article("a", first, str(i)), _article("d", None, str(i)))
+        merged = upsert_news_table(spark, scratch, release)
+        assert _stored_articles(merged) == [
+            ("a", str(i), "2016-04-01"), ("b", "t", "2016-04-01"), ("c", "t", "2016-04-02"), ("d", str(i), "None"),
+        ]
+        assert len(manifest(spark, scratch, schemas.NEWS).folders) <= MAX_FOLDERS
+    undated = read_partitions(spark, scratch, schemas.NEWS, [None])
+    assert _stored_articles(undated) == [("d", str(MAX_FOLDERS), "None")]
+    assert _stored_articles(before) == [("a", "t", "None"), ("b", "t", "2016-04-01"), ("c", "t", "2016-04-02")]
+
+
+def test_a_merge_stopped_before_publishing_changes_nothing(spark, scratch, monkeypatch):
+    from tidewater.sources import lake
+
+    day = datetime.date(2016, 4, 1)
+    write_table(_articles(spark, _article("a", day), _article("b", day)), scratch, schemas.NEWS)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    release = _articles(spark, _article("a", None, "new"))
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(lake, "_publish", stop)
+        upsert_news_table(spark, scratch, release)
+    assert _stored_articles(read_table(spark, scratch, schemas.NEWS)) == [("a", "t", str(day)), ("b", "t", str(day))]
+    assert _stored_articles(upsert_news_table(spark, scratch, release)) == [("a", "new", "None"), ("b", "t", str(day))]
+
+
+def test_months_load_on_their_own_and_can_become_empty(spark, tiny, scratch):
+    arrivals = raw.arrival_records(spark, tiny)
+    april = load_month(spark, scratch, arrivals, 2016, 4).count()
+    may = load_month(spark, scratch, arrivals, 2016, 5).count()
+    assert april and may
+    assert read_table(spark, scratch, schemas.ARRIVAL).count() == april + may
+    assert load_month(spark, scratch, arrivals.where("i94mon != 4"), 2016, 4).count() == 0
+    assert read_table(spark, scratch, schemas.ARRIVAL).count() == may
+
+
+def test_tables_are_rebuilt_when_their_input_files_change(spark, tiny, scratch):
+    articles = os.path.join(scratch, "articles")
+    given = raw.article_metadata(spark, tiny)
+    given.limit(50).write.parquet(articles)
+
+    def inputs():
+        return dataclasses.replace(_raw(spark, tiny), articles=spark.read.schema(given.schema).parquet(articles))
+
+    def versions():
+        build_lake(spark, inputs(), root, resume=True, tables=[schemas.NEWS, schemas.STATE], report=False)
+        return [manifest(spark, root, spec).folders for spec in (schemas.NEWS, schemas.STATE)]
+
+    root = os.path.join(scratch, "lake")
+    first = versions()
+    assert versions() == first
+    given.limit(10).write.mode("append").parquet(articles)
+    changed = versions()
+    assert changed[0] != first[0] and changed[1] == first[1]
+    assert input_version(spark.range(3)) is None

@@ -8,7 +8,7 @@ folder that is specific to ``source_dir``.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,11 @@ from tidewater.plans import raw_checks as rc
 from tidewater.plans import releases
 from tidewater.plans.article_groups import article_identity_groups as _identity_groups
 from tidewater.plans.incremental import load_month
-from tidewater.plans.lake import RawInputs, build_lake, fact_from_lake, resume_build
+from tidewater.plans.lake import FACT_INPUTS, RawInputs, build_lake, fact_from_lake, resume_build, write_fact
 from tidewater.session import lake_root
 from tidewater.sources import raw
 from tidewater.sources.labels import label_entries, label_split_pieces
-from tidewater.sources.lake import read_table, read_text, write_table, write_text
+from tidewater.sources.lake import read_table, write_table
 from tidewater.sources.views import register_views
 
 
@@ -90,89 +90,71 @@ def fact(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-# The stored lake: analyses read its tables. Tables that are missing are built first;
-# complete ones are reused.
+# The stored lake: analyses read its tables. Tables that are missing, or were built from
+# files that have changed since, are built first.
 
-SOURCE_MARKER = "_SOURCE"
-
-
-def _built_from(spark: SparkSession, root: str) -> str | None:
-    return read_text(spark, f"{root}/{SOURCE_MARKER}")
-
-
-def _mark_source(spark: SparkSession, root: str, source_dir: str) -> None:
-    write_text(spark, f"{root}/{SOURCE_MARKER}", os.path.abspath(source_dir))
-
-
-def lake(spark: SparkSession, source_dir: str) -> str:
-    """The lake root for ``source_dir`` with every table present.
-
-    Tables already built from the same source are reused; a lake built from another
-    source is rebuilt from this one.
-    """
+def lake(spark: SparkSession, source_dir: str, *tables: schemas.TableSpec) -> str:
+    """The lake root for ``source_dir``, with ``tables`` (default: all) present and up to date."""
     root = lake_root(spark, source_dir)
-    same_source = _built_from(spark, root) == os.path.abspath(source_dir)
-    build_lake(spark, raw_inputs(spark, source_dir), root, resume=same_source, report=False)
-    _mark_source(spark, root, source_dir)
+    build_lake(
+        spark, raw_inputs(spark, source_dir), root, resume=True, tables=tables or schemas.ALL_TABLES, report=False
+    )
     return root
 
 
 def stored(spark: SparkSession, source_dir: str, spec: schemas.TableSpec) -> DataFrame:
-    return read_table(spark, lake(spark, source_dir), spec)
+    return read_table(spark, lake(spark, source_dir, spec), spec)
 
 
 # Loads: build one table, write it to the lake, return it as read back.
 
-def _load(spark: SparkSession, source_dir: str, spec: schemas.TableSpec, df: DataFrame) -> DataFrame:
+def _load(spark: SparkSession, source_dir: str, spec: schemas.TableSpec) -> DataFrame:
     root = lake_root(spark, source_dir)
-    write_table(df, root, spec)
+    build_lake(spark, raw_inputs(spark, source_dir), root, tables=[spec], report=False)
     return read_table(spark, root, spec)
 
 
 def load_traveller_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _load(spark, source_dir, schemas.TRAVELLER, traveller_dimension(spark, source_dir))
+    return _load(spark, source_dir, schemas.TRAVELLER)
 
 
 def load_arrival_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _load(spark, source_dir, schemas.ARRIVAL, arrival_dimension(spark, source_dir))
+    return _load(spark, source_dir, schemas.ARRIVAL)
 
 
 def load_news_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _load(spark, source_dir, schemas.NEWS, news_dimension(spark, source_dir))
+    return _load(spark, source_dir, schemas.NEWS)
 
 
 def load_demographics_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _load(spark, source_dir, schemas.DEMOGRAPHICS, demographics_dimension(spark, source_dir))
+    return _load(spark, source_dir, schemas.DEMOGRAPHICS)
 
 
 def load_country_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _load(spark, source_dir, schemas.COUNTRY, dims.country_dimension(entries(spark, source_dir)))
+    return _load(spark, source_dir, schemas.COUNTRY)
 
 
 def load_port_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _load(spark, source_dir, schemas.PORT, port_dimension(spark, source_dir))
+    return _load(spark, source_dir, schemas.PORT)
 
 
 def load_travel_mode_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _load(spark, source_dir, schemas.TRAVEL_MODE, travel_mode_dimension(spark, source_dir))
+    return _load(spark, source_dir, schemas.TRAVEL_MODE)
 
 
 def load_state_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _load(spark, source_dir, schemas.STATE, state_dimension(spark, source_dir))
+    return _load(spark, source_dir, schemas.STATE)
 
 
 def load_visa_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _load(spark, source_dir, schemas.VISA, dims.visa_dimension(spark))
+    return _load(spark, source_dir, schemas.VISA)
 
 
 # The lake.
 
 def build_star_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build all ten tables; one row per table with its row count as read back."""
-    root = lake_root(spark, source_dir)
-    counts = build_lake(spark, raw_inputs(spark, source_dir), root)
-    _mark_source(spark, root, source_dir)
-    return counts
+    return build_lake(spark, raw_inputs(spark, source_dir), lake_root(spark, source_dir))
 
 
 def resume_star_lake(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,23 +165,20 @@ def resume_star_lake(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_notification_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact from the stored dimensions (building any that are missing) and
     write it; return it as read back."""
-    root = lake_root(spark, source_dir)
-    same_source = _built_from(spark, root) == os.path.abspath(source_dir)
-    build_lake(spark, raw_inputs(spark, source_dir), root, resume=same_source, with_fact=False, report=False)
-    write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION)
-    _mark_source(spark, root, source_dir)
+    root = lake(spark, source_dir, *FACT_INPUTS)
+    write_fact(spark, root)
     return read_table(spark, root, schemas.NOTIFICATION)
 
 
 def build_notification_digest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine-column digest over the stored dimensions."""
-    root = lake(spark, source_dir)
+    root = lake(spark, source_dir, *FACT_INPUTS)
     return fact_from_lake(spark, root, fact_plans.DIGEST_FILTER).select(*fact_plans.DIGEST_COLUMNS)
 
 
 def fact_fanout_by_port_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows each (arrival day, port) will produce, from the stored dimensions."""
-    root = lake(spark, source_dir)
+    root = lake(spark, source_dir, *FACT_INPUTS)
     return fact_plans.fact_fanout(
         read_table(spark, root, schemas.ARRIVAL),
         read_table(spark, root, schemas.TRAVELLER),
@@ -211,7 +190,8 @@ def fact_fanout_by_port_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrival_news_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five arrivals of 2016 with an article of their arrival day, from the lake's views."""
-    register_views(spark, lake(spark, source_dir), [schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS])
+    tables = [schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS]
+    register_views(spark, lake(spark, source_dir, *tables), tables)
     names = ("immigration_main_information", "df_immigration_personal", "news_article_data")
     return fact_plans.arrival_news_preview(*map(spark.table, names))
 
@@ -378,8 +358,8 @@ def approx_distinct_travellers_port_day(spark: SparkSession, source_dir: str) ->
 
 
 def _write_quarantine(spark: SparkSession, source_dir: str, name: str, bad: DataFrame) -> DataFrame:
-    path = f"{lake_root(spark, source_dir)}/quarantine/{name}"
-    bad.write.mode("overwrite").parquet(path)
+    path = f"{lake_root(spark, source_dir)}/quarantine/{name}/{uuid.uuid4().hex}"
+    bad.write.parquet(path)
     return spark.read.schema(bad.schema).parquet(path)
 
 
@@ -415,8 +395,11 @@ def notifications_per_port_day(spark: SparkSession, source_dir: str) -> DataFram
 # The built lake: checks and descriptions.
 
 def check_lake_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the lake, check its nine dimensions, and fail after reporting if any check failed."""
-    root = lake(spark, source_dir)
+    """Check the nine dimensions as they are stored; nothing is built or mended first.
+
+    If a check fails, :class:`quality.QualityCheckFailed` is raised with the whole report.
+    """
+    root = lake_root(spark, source_dir)
     return quality.require_passed(quality.check_lake(spark, root, raw_inputs(spark, source_dir)))
 
 

@@ -1,10 +1,9 @@
 """Monthly incremental load of the arrival table.
 
 A month's rows are rebuilt on their own (one row per record number, the load's tie
-rule) and replace only partition (imm_year, imm_month) of the stored table, with
-dynamic partition overwrite: other months are not touched, and rerunning a month -
-also after a stop in the middle of its write - converges to the result of one clean
-run, since the partition is swapped in only when the job commits.
+rule) and replace only partition (imm_year, imm_month) of the stored table. Other months
+are not touched, a month without rows ends up empty, and rerunning a month - also after
+a stop in the middle of its write - gives the result of one clean run.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.plans.dimensions import arrival_month
-from tidewater.sources.lake import current_version, laid_out_for_write, read_table, write_table
+from tidewater.sources.lake import read_table, replace_partitions
 
 
 def load_month(spark: SparkSession, root: str, arrivals: DataFrame, year: int, month: int) -> DataFrame:
@@ -22,16 +21,6 @@ def load_month(spark: SparkSession, root: str, arrivals: DataFrame, year: int, m
     rows = arrival_month(arrivals, year, month).where(
         (F.col("imm_year") == F.lit(year)) & (F.col("imm_month") == F.lit(month))
     )
-    data = current_version(spark, root, schemas.ARRIVAL)
-    if data is None:
-        write_table(rows, root, schemas.ARRIVAL)
-    else:
-        (
-            laid_out_for_write(rows, schemas.ARRIVAL)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*schemas.ARRIVAL.partition_by)
-            .parquet(data)
-        )
+    replace_partitions(rows, root, schemas.ARRIVAL, [f"{year}/{month}"])
     table = read_table(spark, root, schemas.ARRIVAL)
     return table.where((F.col("imm_year") == F.lit(year)) & (F.col("imm_month") == F.lit(month)))

@@ -2,13 +2,14 @@
 
 The build writes the nine dimensions, reads them back and builds the fact from the
 stored tables, so the fact's keys are exactly those of the stored dimensions and its
-inputs benefit from partition pruning (month, publication day).
+inputs benefit from partition pruning (month, publication day). Each table records the
+version of the files, or for the fact of the stored dimensions, that it was built from.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -20,7 +21,7 @@ from tidewater import schemas
 from tidewater.plans import dimensions as dims
 from tidewater.plans.fact import FactFilter, notification_rows
 from tidewater.sources.labels import label_entries
-from tidewater.sources.lake import read_partitions, read_table, table_exists, write_table
+from tidewater.sources.lake import input_version, manifest, read_partitions, read_table, write_table
 
 # Dimensions the fact reads.
 FACT_INPUTS = (schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS, schemas.DEMOGRAPHICS, schemas.PORT)
@@ -29,7 +30,6 @@ ROW_COUNT_SCHEMA = schemas.struct_of("table_name string, row_count bigint")
 
 # Dimension writes in flight at once (all nine by default).
 DIMENSION_WRITERS = 9
-LABEL_TABLES = {schemas.COUNTRY.name, schemas.PORT.name, schemas.TRAVEL_MODE.name, schemas.STATE.name}
 
 
 @dataclass(frozen=True)
@@ -42,24 +42,26 @@ class RawInputs:
     label_lines: DataFrame
 
 
-def _dimension_builders(
-    spark: SparkSession, raw: RawInputs, entries_holder: dict[str, DataFrame]
-) -> list[tuple[schemas.TableSpec, Callable[[], DataFrame]]]:
-    # The label entries feed four dimensions; they are parsed once and cached.
+@dataclass(frozen=True)
+class _Load:
+    """How a dimension is built, and the raw table it is built from (None: built in)."""
+
+    spec: schemas.TableSpec
+    raw: DataFrame | None
+    build: Callable[[], DataFrame]
 
-    def entries() -> DataFrame:
-        return entries_holder.setdefault("e", label_entries(raw.label_lines).cache())
 
+def _dimension_loads(spark: SparkSession, raw: RawInputs, entries: DataFrame) -> list[_Load]:
     return [
-        (schemas.TRAVELLER, lambda: dims.traveller_dimension(raw.arrivals)),
-        (schemas.ARRIVAL, lambda: dims.arrival_dimension(raw.arrivals)),
-        (schemas.NEWS, lambda: dims.news_dimension(raw.articles)),
-        (schemas.DEMOGRAPHICS, lambda: dims.demographics_dimension(raw.demographics)),
-        (schemas.COUNTRY, lambda: dims.country_dimension(entries())),
-        (schemas.PORT, lambda: dims.port_dimension(entries())),
-        (schemas.TRAVEL_MODE, lambda: dims.travel_mode_dimension(entries())),
-        (schemas.STATE, lambda: dims.state_dimension(entries())),
-        (schemas.VISA, lambda: dims.visa_dimension(spark)),
+        _Load(schemas.TRAVELLER, raw.arrivals, lambda: dims.traveller_dimension(raw.arrivals)),
+        _Load(schemas.ARRIVAL, raw.arrivals, lambda: dims.arrival_dimension(raw.arrivals)),
+        _Load(schemas.NEWS, raw.articles, lambda: dims.news_dimension(raw.articles)),
+        _Load(schemas.DEMOGRAPHICS, raw.demographics, lambda: dims.demographics_dimension(raw.demographics)),
+        _Load(schemas.COUNTRY, raw.label_lines, lambda: dims.country_dimension(entries)),
+        _Load(schemas.PORT, raw.label_lines, lambda: dims.port_dimension(entries)),
+        _Load(schemas.TRAVEL_MODE, raw.label_lines, lambda: dims.travel_mode_dimension(entries)),
+        _Load(schemas.STATE, raw.label_lines, lambda: dims.state_dimension(entries)),
+        _Load(schemas.VISA, None, lambda: dims.visa_dimension(spark)),
     ]
 
 
@@ -93,47 +95,69 @@ def row_counts(spark: SparkSession, root: str, specs=schemas.ALL_TABLES) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
+def _is_current(spark: SparkSession, root: str, spec: schemas.TableSpec, source: str | None) -> bool:
+    """Whether the table is complete and was built from ``source``."""
+    table = manifest(spark, root, spec)
+    return table is not None and source is not None and table.source == source
+
+
+def _fact_source(spark: SparkSession, root: str) -> str:
+    """The stored versions of the dimensions that the fact reads."""
+    tables = [manifest(spark, root, spec) for spec in FACT_INPUTS]
+    return " ".join(folder.name for table in tables for folder in table.folders)
+
+
+def write_fact(spark: SparkSession, root: str) -> None:
+    """Build the notification fact from the stored dimensions and write it."""
+    source = _fact_source(spark, root)
+    write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION, source=source)
+
+
 def build_lake(
     spark: SparkSession,
     raw: RawInputs,
     root: str,
     resume: bool = False,
-    with_fact: bool = True,
+    tables: Sequence[schemas.TableSpec] = schemas.ALL_TABLES,
     report: bool = True,
 ) -> DataFrame | None:
-    """Write the nine dimensions and the fact under ``root``; return their row counts.
-
-    With ``resume``, tables whose write completed are kept, missing or incomplete ones
-    are rebuilt, and the fact is rebuilt when any dimension it reads was rebuilt (or it
-    is itself missing). Every table is published only once complete, so a stop at any
-    point leaves either the previous version or none, never a partial table. Without
-    ``report`` nothing is read back and None is returned.
+    """Write ``tables`` under ``root``, by default all ten; return their row counts.
+
+    The fact brings the dimensions it reads with it. With ``resume``, complete tables
+    that were built from the same files are kept, and the fact is kept if the dimensions
+    it was built from are still the stored ones; all others are built. Every table is
+    published only once complete, so a stop at any point leaves either the previous
+    version or none, never a partial table. Without ``report`` nothing is read back and
+    None is returned.
     """
-    cached: dict[str, DataFrame] = {}
+    with_fact = schemas.NOTIFICATION in tables
+    wanted = {spec.name for spec in [*tables, *(FACT_INPUTS if with_fact else ())]}
+    # Parsed on first use and shared by the four label tables.
+    entries = label_entries(raw.label_lines)
+    loads = [load for load in _dimension_loads(spark, raw, entries) if load.spec.name in wanted]
+    read = {id(load.raw): load.raw for load in loads if load.raw is not None}
+    versions = {id(None): "built in", **{key: input_version(df) for key, df in read.items()}}
     todo = [
-        (spec, build) for spec, build in _dimension_builders(spark, raw, cached)
-        if not (resume and table_exists(spark, root, spec))
+        load for load in loads
+        if not (resume and _is_current(spark, root, load.spec, versions[id(load.raw)]))
     ]
-    rebuilt = {spec.name for spec, _ in todo}
-    if any(spec.name in LABEL_TABLES for spec, _ in todo):
-        # The four label tables share one parse of the label file, cached on first use.
-        cached["e"] = label_entries(raw.label_lines).cache()
-    try:
-        # The dimensions are independent: their writes run as concurrent Spark jobs, the
-        # large tables submitted first, so the small ones fill the cores left idle.
-        with ThreadPoolExecutor(max_workers=max(1, min(DIMENSION_WRITERS, len(todo)))) as pool:
-            futures = [pool.submit(lambda s=spec, b=build: write_table(b(), root, s)) for spec, build in todo]
-            for f in futures:
-                f.result()
-    finally:
-        for df in cached.values():
-            df.unpersist()
-    fact_stale = any(spec.name in rebuilt for spec in FACT_INPUTS)
-    if with_fact and (not resume or fact_stale or not table_exists(spark, root, schemas.NOTIFICATION)):
-        write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION)
-    if not report:
-        return None
-    return row_counts(spark, root, schemas.ALL_TABLES if with_fact else schemas.DIMENSIONS)
+    if todo:
+        entries.cache()
+        try:
+            # The dimensions are independent: their writes run as concurrent Spark jobs, the
+            # large tables submitted first, so the small ones fill the cores left idle.
+            with ThreadPoolExecutor(max_workers=min(DIMENSION_WRITERS, len(todo))) as pool:
+                writes = [
+                    pool.submit(lambda x=load: write_table(x.build(), root, x.spec, source=versions[id(x.raw)]))
+                    for load in todo
+                ]
+                for write in writes:
+                    write.result()
+        finally:
+            entries.unpersist()
+    if with_fact and not (resume and _is_current(spark, root, schemas.NOTIFICATION, _fact_source(spark, root))):
+        write_fact(spark, root)
+    return row_counts(spark, root, tables) if report else None
 
 
 def resume_build(spark: SparkSession, raw: RawInputs, root: str) -> DataFrame:

@@ -8,14 +8,13 @@ are rewritten.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.plans.dimensions import NEWS_DIMENSION_SQL
-from tidewater.sources.lake import current_version, laid_out_for_write, read_table, write_table
+from tidewater.sources.lake import read_table
+from tidewater.sources.merge import merge_by_key
 
 NEWS_COLUMNS = schemas.NEWS.columns
 
@@ -49,54 +48,14 @@ def release_diff(current: DataFrame, release: DataFrame) -> DataFrame:
     )
 
 
-def _partition_dir(data: str, day: datetime.date | None) -> str:
-    value = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-    return f"{data}/news_publish_time={value}"
-
-
 def upsert_news_table(spark: SparkSession, root: str, release: DataFrame) -> DataFrame:
     """Merge ``release`` (news rows) into the stored news table in place.
 
     Only publication-day partitions that receive a release row or lose a revised
-    article are rewritten, with dynamic partition overwrite; a partition left empty is
-    removed. Applying the same release again leaves the table unchanged. Returns the
-    table as read back.
+    article are written anew. Applying the same release again leaves the table
+    unchanged. Returns the table as read back.
     """
-    data = current_version(spark, root, schemas.NEWS)
-    if data is None:
-        write_table(release, root, schemas.NEWS)
-        return read_table(spark, root, schemas.NEWS)
-    current = read_table(spark, root, schemas.NEWS)
-    ids = release.select("news_cord_uid")
-    moved_from = current.join(ids, "news_cord_uid", "left_semi").select("news_publish_time")
-    # One row per affected day: bounded by the number of publication days.
-    affected = moved_from.unionByName(release.select("news_publish_time")).distinct()
-    days = [r[0] for r in affected.collect()]
-    untouched_in_affected = current.join(
-        F.broadcast(affected),
-        current["news_publish_time"].eqNullSafe(affected["news_publish_time"]),
-        "left_semi",
-    )
-    # Materialised in the shared checkpoint folder first: the write below replaces
-    # partitions of the very folder these rows are read from.
-    staged = upsert_news(untouched_in_affected, release).checkpoint(eager=True)
-    (
-        laid_out_for_write(staged, schemas.NEWS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("news_publish_time")
-        .parquet(data)
-    )
-    present = {r[0] for r in staged.select("news_publish_time").distinct().collect()}
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for day in days:
-        if day not in present:
-            path = jvm.org.apache.hadoop.fs.Path(_partition_dir(data, day))
-            fs = path.getFileSystem(conf)
-            # A partition folder this table owns and whose last article moved away.
-            if fs.exists(path):
-                fs.delete(path, True)
+    merge_by_key(spark, root, schemas.NEWS, release, ["news_cord_uid"])
     return read_table(spark, root, schemas.NEWS)
 
 

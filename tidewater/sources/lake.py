@@ -1,10 +1,15 @@
 """Reading and writing lake tables.
 
-A table lives at ``<root>/<area>/<name>`` as Parquet, partitioned as its spec says.
-Writes go to a fresh attempt folder next to the table and are published by a small
-pointer file (``_CURRENT``) that is replaced only after the data and its ``_SUCCESS``
-marker are complete. A reader therefore never sees a half-written table as complete,
-and a stopped build leaves the previous complete version in place.
+A table lives at ``<root>/<area>/<name>``. Every write goes to a new version folder there,
+as Parquet partitioned as the table's spec says. A small manifest (``_CURRENT``) names the
+folders that make up the table, and replacing it in one atomic rename is what publishes a
+write. No published file is ever changed, so a stop at any point leaves the last published
+table whole, and a DataFrame opened before a write stays readable after it.
+
+Replacing some partitions writes only those: the manifest keeps the older folders and
+lists which of their partitions no longer count. After ``MAX_FOLDERS`` such writes the table
+is written as one folder again. Folders that a table no longer uses stay on disk; remove
+them, by age, once no job can still be reading them.
 
 Reads always use the declared schema and put partition columns back at their declared
 positions, so NULL-valued partitions and empty tables read back correctly.
@@ -12,17 +17,25 @@ positions, so NULL-valued partitions and empty tables read back correctly.
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
+from collections.abc import Iterable
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import TableSpec
 from tidewater.session import shuffle_partitions
 
 POINTER = "_CURRENT"
+# Version folders a table may consist of before a write joins them into one.
+MAX_FOLDERS = 8
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.Lock()
 
@@ -47,6 +60,22 @@ def _bounded_listing(spark: SparkSession):
                 spark.conf.set(_LISTING_PARALLELISM, before)
 
 
+@dataclass
+class Folder:
+    """A version folder of a table and its partitions (see :func:`partition_key`) that later ones replaced."""
+
+    name: str
+    replaced: list[str] = field(default_factory=list)
+
+
+@dataclass
+class Manifest:
+    """What a published table consists of, oldest folder first, and what it was built from."""
+
+    folders: list[Folder]
+    source: str | None = None
+
+
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -73,17 +102,20 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to ``path`` by writing a sibling file and renaming it over."""
-    fs, p, jvm = _jvm_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    """Write ``text`` to a file beside ``path``, then rename it over ``path`` in one step."""
+    fs, target, jvm = _jvm_fs(spark, path)
+    hadoop = jvm.org.apache.hadoop.fs
+    written = hadoop.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(written, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    overwrite = getattr(hadoop, "Options$Rename").OVERWRITE
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = overwrite
+    files = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(written), fs.makeQualified(target), options)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -91,14 +123,48 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def current_version(spark: SparkSession, root: str, spec: TableSpec) -> str | None:
-    """The published data folder of a table, or None when no complete write exists."""
+def manifest(spark: SparkSession, root: str, spec: TableSpec) -> Manifest | None:
+    """What the published table consists of, or None when it has no complete version."""
     base = table_path(root, spec)
-    name = read_text(spark, f"{base}/{POINTER}")
-    if not name:
+    text = read_text(spark, f"{base}/{POINTER}")
+    if not text:
+        return None
+    stored = json.loads(text)
+    found = Manifest([Folder(**f) for f in stored["folders"]], stored["source"])
+    complete = all(_exists(spark, f"{base}/{f.name}/_SUCCESS") for f in found.folders)
+    return found if complete else None
+
+
+def _publish(spark: SparkSession, root: str, spec: TableSpec, table: Manifest) -> None:
+    write_text(spark, f"{table_path(root, spec)}/{POINTER}", json.dumps(asdict(table)))
+
+
+def input_version(df: DataFrame) -> str | None:
+    """A digest of the files that ``df`` reads: their paths, sizes and times.
+
+    It changes when a file is added, removed or rewritten. A DataFrame that reads no
+    files has none. Spark lists the files; their contents are not read.
+    """
+    files = [unquote(f) for f in df.inputFiles()]
+    if not files:
         return None
-    data = f"{base}/{name}"
-    return data if _exists(spark, f"{data}/_SUCCESS") else None
+    listed = df.sparkSession.read.format("binaryFile").load(files)
+    digest = listed.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{digest[0]} files, {digest[1] & (1 << 64) - 1:016x}"
+
+
+def _partition_text(value) -> str:
+    if value is None:
+        return _NULL_PARTITION
+    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+
+
+def partition_key(spec: TableSpec) -> Column:
+    """The partition a row belongs to, as text: its partition values joined by '/'.
+
+    It reads partition columns only, so a filter on it skips whole folders.
+    """
+    return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)) for c in spec.partition_by])
 
 
 def laid_out_for_write(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -119,54 +185,80 @@ def laid_out_for_write(df: DataFrame, spec: TableSpec) -> DataFrame:
     return data.hint("rebalance", *spec.partition_by)
 
 
+def _write_folder(
+    df: DataFrame, root: str, spec: TableSpec, max_records_per_file: int | None, write_tasks: int | None
+) -> Folder:
+    """Write ``df`` to a new version folder of the table, not yet published."""
+    folder = Folder(f"v-{uuid.uuid4().hex}")
+    data = df.select(*spec.columns).repartition(write_tasks) if write_tasks else laid_out_for_write(df, spec)
+    # Task output is moved into place at task commit (committer v2): safe here because
+    # the folder is published only after the whole job has succeeded.
+    writer = data.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    if spec.partition_by:
+        writer = writer.partitionBy(*spec.partition_by)
+    writer.parquet(f"{table_path(root, spec)}/{folder.name}")
+    return folder
+
+
 def write_table(
     df: DataFrame,
     root: str,
     spec: TableSpec,
     max_records_per_file: int | None = None,
-) -> str:
-    """Replace table ``spec`` under ``root`` with ``df``; returns the published data folder.
+    write_tasks: int | None = None,
+    source: str | None = None,
+) -> None:
+    """Replace table ``spec`` under ``root`` with ``df``.
 
-    Rows are laid out by :func:`laid_out_for_write`, then written with ``partitionBy``.
-    The previous version stays readable until the pointer moves; the version it
-    replaced is removed afterwards.
+    Rows are laid out by :func:`laid_out_for_write`, or spread evenly over
+    ``write_tasks`` tasks. ``source`` describes the inputs and is kept in the manifest.
     """
-    spark = df.sparkSession
-    base = table_path(root, spec)
-    previous = read_text(spark, f"{base}/{POINTER}")
-    attempt = f"v-{uuid.uuid4().hex}"
-    data = laid_out_for_write(df, spec)
-    # Task output is moved into place at task commit (committer v2): safe here because
-    # the attempt folder is published only after the whole job has succeeded.
-    writer = data.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    if spec.partition_by:
-        writer = writer.partitionBy(*spec.partition_by)
-    writer.parquet(f"{base}/{attempt}")
-    write_text(spark, f"{base}/{POINTER}", attempt)
-    if previous and previous != attempt:
-        fs, p, _ = _jvm_fs(spark, f"{base}/{previous}")
-        # Only a version folder this library wrote and named is removed.
-        if previous.startswith("v-") and fs.exists(p):
-            fs.delete(p, True)
-    return f"{base}/{attempt}"
+    folder = _write_folder(df, root, spec, max_records_per_file, write_tasks)
+    _publish(df.sparkSession, root, spec, Manifest([folder], source))
 
 
-def read_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
-    """Read a published table with its declared schema, columns in declared order."""
-    data = current_version(spark, root, spec)
-    if data is None:
+def replace_partitions(df: DataFrame, root: str, spec: TableSpec, partitions: Iterable[str]) -> None:
+    """Replace the named ``partitions`` (:func:`partition_key` texts) of a table with ``df``.
+
+    All rows of ``df`` must belong to them; one that gets no rows is empty afterwards.
+    Other partitions are neither read nor written, but for every ``MAX_FOLDERS``-th call.
+    The table is created when missing. It no longer counts as built from its source.
+    """
+    spark = df.sparkSession
+    partitions = sorted(set(partitions))
+    table = manifest(spark, root, spec)
+    if table is None:
+        write_table(df, root, spec)
+    elif len(table.folders) >= MAX_FOLDERS:
+        others = read_table(spark, root, spec).where(~partition_key(spec).isin(partitions))
+        write_table(others.unionByName(df.select(*spec.columns)), root, spec)
+    else:
+        older = [Folder(f.name, sorted({*f.replaced, *partitions})) for f in table.folders]
+        _publish(spark, root, spec, Manifest([*older, _write_folder(df, root, spec, None, None)]))
+
+
+def _require(spark: SparkSession, root: str, spec: TableSpec) -> Manifest:
+    table = manifest(spark, root, spec)
+    if table is None:
         raise FileNotFoundError(f"table {spec.area}/{spec.name} has no complete version under {root}")
+    return table
+
+
+def _open(spark: SparkSession, root: str, spec: TableSpec, folder: Folder, paths: list[str]) -> DataFrame:
+    """The rows of ``paths`` in one version folder that still count, columns in declared order."""
+    reader = spark.read.schema(spec.schema).option("basePath", f"{table_path(root, spec)}/{folder.name}")
     with _bounded_listing(spark):
-        df = spark.read.schema(spec.schema).option("basePath", data).parquet(data)
-    return df.select(*[F.col(c) for c in spec.columns])
+        df = reader.parquet(*paths).select(*spec.columns)
+    return df.where(~partition_key(spec).isin(folder.replaced)) if folder.replaced else df
 
 
-def _partition_value(value) -> str:
-    if value is None:
-        return "__HIVE_DEFAULT_PARTITION__"
-    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+def read_table(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+    """Read a published table with its declared schema, columns in declared order."""
+    base = table_path(root, spec)
+    folders = _require(spark, root, spec).folders
+    return reduce(DataFrame.unionByName, [_open(spark, root, spec, f, [f"{base}/{f.name}"]) for f in folders])
 
 
 def read_partitions(spark: SparkSession, root: str, spec: TableSpec, values: list) -> DataFrame:
@@ -178,19 +270,15 @@ def read_partitions(spark: SparkSession, root: str, spec: TableSpec, values: lis
     """
     if len(spec.partition_by) != 1:
         raise ValueError(f"{spec.name} is not partitioned by exactly one column")
-    data = current_version(spark, root, spec)
-    if data is None:
-        raise FileNotFoundError(f"table {spec.area}/{spec.name} has no complete version under {root}")
-    column = spec.partition_by[0]
-    paths = [f"{data}/{column}={_partition_value(v)}" for v in values]
-    present = [p for p in paths if _exists(spark, p)]
-    reader = spark.read.schema(spec.schema).option("basePath", data)
-    if not present:
-        return spark.createDataFrame([], spec.schema)
-    with _bounded_listing(spark):
-        df = reader.parquet(*present)
-    return df.select(*[F.col(c) for c in spec.columns])
+    parts = []
+    for folder in _require(spark, root, spec).folders:
+        data = f"{table_path(root, spec)}/{folder.name}"
+        paths = [f"{data}/{spec.partition_by[0]}={_partition_text(v)}" for v in values]
+        present = [p for p in paths if _exists(spark, p)]
+        if present:
+            parts.append(_open(spark, root, spec, folder, present))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], spec.schema)
 
 
 def table_exists(spark: SparkSession, root: str, spec: TableSpec) -> bool:
-    return current_version(spark, root, spec) is not None
+    return manifest(spark, root, spec) is not None
