@@ -3,7 +3,6 @@
 import math
 from collections import Counter, defaultdict
 
-import duckdb
 import pandas as pd
 
 from sqlcheck import duckdb_rows, normalized

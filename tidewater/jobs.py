@@ -44,52 +44,16 @@ def raw_inputs(spark: SparkSession, source_dir: str) -> RawInputs:
     )
 
 
-# Dimensions computed straight from the raw tables (nothing written).
-
-def arrival_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims.arrival_dimension(raw.arrival_records(spark, source_dir))
-
-
-def traveller_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims.traveller_dimension(raw.arrival_records(spark, source_dir))
-
+# Computed straight from the raw tables (nothing written).
 
 def news_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.news_dimension(raw.article_metadata(spark, source_dir))
 
 
-def demographics_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims.demographics_dimension(raw.city_demographics(spark, source_dir))
-
-
 def entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return label_entries(raw.label_source_lines(spark, source_dir))
 
 
-def port_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims.port_dimension(entries(spark, source_dir))
-
-
-def state_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims.state_dimension(entries(spark, source_dir))
-
-
-def travel_mode_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dims.travel_mode_dimension(entries(spark, source_dir))
-
-
-def fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The notification fact computed from freshly built (unsaved) dimensions."""
-    arrivals = raw.arrival_records(spark, source_dir)
-    return fact_plans.notification_fact(
-        dims.arrival_dimension(arrivals),
-        dims.traveller_dimension(arrivals),
-        news_dimension(spark, source_dir),
-        demographics_dimension(spark, source_dir),
-        port_dimension(spark, source_dir),
-    )
-
-
 # The stored lake: analyses read its tables. Tables that are missing, or were built from
 # files that have changed since, are built first.
 

@@ -21,7 +21,7 @@ from tidewater.functions import (
 )
 from tidewater.operators.dedupe import first_per_key
 from tidewater.operators.sequence import sequential_id
-from tidewater.sources.labels import LABEL_ENTRIES_SQL, block_entries, label_entries
+from tidewater.sources.labels import LABEL_ENTRIES_SQL, block_entries
 
 # Names of the value blocks in the code-label file.
 COUNTRY_BLOCK = "i94cntyl"
@@ -188,17 +188,6 @@ def visa_dimension(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(rows))
 
 
-def label_dimensions(lines: DataFrame) -> dict[str, DataFrame]:
-    """The four dimensions read from the code-label file, keyed by table name."""
-    entries = label_entries(lines)
-    return {
-        schemas.COUNTRY.name: country_dimension(entries),
-        schemas.PORT.name: port_dimension(entries),
-        schemas.TRAVEL_MODE.name: travel_mode_dimension(entries),
-        schemas.STATE.name: state_dimension(entries),
-    }
-
-
 # Reference SQL (DuckDB) for each load over the raw tables registered as views.
 # Tests run it next to the Spark builders; report queries reuse it as CTEs.
 # One trip per record number, SAS day numbers decoded, first row by the other columns.

@@ -19,14 +19,6 @@ from tidewater.sources.merge import merge_by_key
 NEWS_COLUMNS = schemas.NEWS.columns
 
 
-def upsert_news(current: DataFrame, release: DataFrame) -> DataFrame:
-    """One row per cord_uid of either table; the release's row wins where present."""
-    kept = current.join(
-        release.select("news_cord_uid"), "news_cord_uid", "left_anti"
-    )
-    return kept.unionByName(release.select(*NEWS_COLUMNS))
-
-
 def release_diff(current: DataFrame, release: DataFrame) -> DataFrame:
     """Articles of ``release`` that are new or changed, with the changed columns in order."""
     o = current.select(*[F.col(c).alias(f"_old_{c}") for c in NEWS_COLUMNS])
