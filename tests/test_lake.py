@@ -16,7 +16,8 @@ from tidewater.sources import raw
 from tidewater.plans.incremental import load_month
 from tidewater.plans.releases import upsert_news_table
 from tidewater.sources.lake import (
-    MAX_FOLDERS, POINTER, input_version, manifest, read_partitions, read_table, table_path, write_table,
+    MAX_FOLDERS, POINTER, input_version, laid_out_for_write, manifest, read_partitions, read_table, table_path,
+    write_table,
 )
 
 
@@ -170,6 +171,15 @@ def test_merges_keep_earlier_reads_and_unmentioned_rows(spark, scratch):
     assert _stored_articles(before) == [("a", "t", "None"), ("b", "t", "2016-04-01"), ("c", "t", "2016-04-02")]
 
 
+def test_undated_articles_are_written_by_several_tasks(spark):
+    undated = _articles(spark, *[_article(f"a{i}", None) for i in range(100)])
+    dated = _articles(spark, *[_article(f"a{i}", datetime.date(2016, 4, 1)) for i in range(100)])
+    tasks = [
+        laid_out_for_write(df, schemas.NEWS).select(F.spark_partition_id()).distinct().count() for df in (undated, dated)
+    ]
+    assert tasks[0] > 1 and tasks[1] == 1
+
+
 def test_a_merge_stopped_before_publishing_changes_nothing(spark, scratch, monkeypatch):
     from tidewater.sources import lake
 

@@ -174,14 +174,16 @@ def laid_out_for_write(df: DataFrame, spec: TableSpec) -> DataFrame:
     tasks by data volume and splits a partition value that holds much of the data over
     several tasks. Tables with many small partitions (one per day) are instead hashed on
     the partition columns over ``spark.sql.shuffle.partitions`` writers, so each value's
-    rows are written by one task and the values spread over all writers.
+    rows are written by one task and the values spread over all writers. Only rows without
+    a value, which may be a large share, are dealt to all writers by their key.
     """
     data = df.select(*spec.columns)
     if not spec.partition_by:
         return data
     if spec.many_partitions:
         writers = shuffle_partitions(df.sparkSession)
-        return data.repartition(writers, *spec.partition_by)
+        no_value = F.when(F.coalesce(*spec.partition_by).isNull(), F.pmod(F.xxhash64(*spec.key), F.lit(writers)))
+        return data.repartition(writers, *spec.partition_by, no_value)
     return data.hint("rebalance", *spec.partition_by)
 
 
