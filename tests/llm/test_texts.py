@@ -1,6 +1,8 @@
 """Operators on whole texts against plain loops over the same rows."""
 
 import hashlib
+import itertools
+import random
 import re
 import zlib
 
@@ -54,6 +56,28 @@ def test_near_duplicates_are_the_components_of_all_links(spark):
     }
 
 
+def test_copies_linked_only_through_their_original_join_it(spark):
+    # Made-up copies with three of 220 words changed: 0.87 like the original, at most 0.83 like each other.
+    draw, spots = random.Random(9), range(4, 215, 5)
+    edited = lambda words, places, mark: [f"{mark}.{k}" if k in places else w for k, w in enumerate(words)]
+    original = prose(9, 220, 10**6).split()
+    groups = [[original, *(edited(original, p, i) for i, p in enumerate(draw.sample(list(itertools.combinations(spots, 3)), 1000)))]]
+    # Twelve originals that are 0.83 like each other, with 20 copies each.
+    common = prose(10, 220, 10**6).split()
+    for g in range(12):
+        original = edited(common, spots[2 * g : 2 * g + 2], f"original{g}")
+        places = draw.sample(list(itertools.combinations(spots[24:], 3)), 20)
+        groups.append([original, *(edited(original, p, f"{g}.{i}") for i, p in enumerate(places))])
+    rows, want = [], {}
+    for group in groups:
+        first = len(rows)
+        for words in draw.sample(group, len(group)):
+            want[len(rows)] = first
+            rows.append((len(rows), " ".join(words)))
+    got = known(near_duplicates(spark.createDataFrame(rows, "doc_id int, text string").repartition(4)))
+    assert {i: r["component_id"] for i, r in got.items()} == want
+
+
 def test_contamination_marks_every_benchmark_window(spark, docs):
     items = [("a", prose(2, 30)), ("b", "Three, short!"), ("c", None), ("d", " - "), (None, "漢字かな"), ("a", prose(4, 15).upper()), ("e", "not there at all")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")

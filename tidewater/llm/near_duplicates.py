@@ -11,13 +11,14 @@ by their minwise values; pairs far below the threshold are dropped. A leaf gives
 node, 0.85 to the power of the levels needed; twenty trees together miss fewer than one in
 ten million, even at three levels.
 
-Members that stay together down to the last level are many documents almost alike. They
-are dealt into blocks at random, other ones in every tree, and the most central member of
-each block is paired with that of the whole node, so that work grows with their number and
-not with its square.
-
-Every link is confirmed on the full sets. Pairs with a leaf's most central member come
-first; of the others only those that would join two components are left to confirm.
+A large node that hardly shrinks when it branches is a crowd: many documents almost alike.
+Branching on would only part its links, so it stops there. All members of a crowd are paired
+with its most central one, which is sought in random blocks. Members that these links leave
+outside the crowd's main component are then compared with every other member on the full
+sets, so that work grows with the square of their number only where links are missing.
+
+Every link is confirmed on the full sets. Pairs with a leaf's or crowd's most central member
+come first; of the others only those that would join two components are left to confirm.
 """
 
 from __future__ import annotations
@@ -69,30 +70,32 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
     return stored(docs.mapInArrow(sign, "doc bigint, n_shingles bigint, set1 bigint, set2 bigint, sketch array<int>"), "signatures")
 
 
-def _leaves(classes: DataFrame, trees: int, levels: int, most: int) -> DataFrame:
-    """Leaf, class and, for members of a block, the node that was dealt into blocks."""
+def _leaves(classes: DataFrame, trees: int, levels: int, most: int, dense: float = 0.7) -> tuple[DataFrame, DataFrame]:
+    """Leaves (node, class) and crowds (node, class, size): nodes of over ``most`` members that
+    keep a ``dense`` share of their parent's, or that are left after the last level."""
     orders = [random.Random(f"tree {t}").sample(range(_VALUES), levels) for t in range(trees)]
     firsts = F.array(*[F.xxhash64(F.lit(t), F.get("sketch", F.lit(order[0]))) for t, order in enumerate(orders)])
     rows = classes.select("class", F.posexplode(firsts).alias("tree", "node"))
     counts = stored(rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "nodes").toDF("_node", "size")
     here = stored(rows.join(counts, F.col("node") == F.col("_node")).drop("_node"), "branches")
-    none = F.lit(None).cast("bigint")
-    leaves = here.where(F.col("size") <= most).select("node", "class", none.alias("dealt"))
+    leaves = here.where(F.col("size") <= most).select("node", "class")
     here = here.where(F.col("size") > most).join(classes.select("class", "sketch"), "class")
+    crowds = here.where("false").select("node", "class", "size")
     for level in range(1, levels):
         value = F.get("sketch", F.get(F.array(*[F.lit(order[level]) for order in orders]), "tree"))
-        rows = stored(here.select("class", "tree", F.xxhash64("node", value).alias("node"), "sketch"), "branches")
+        rows = stored(here.select("class", "tree", F.xxhash64("node", value).alias("node"), "sketch", F.col("size").alias("parent")), "branches")
         counts = stored(rows.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "nodes").toDF("_node", "size")
         here = stored(rows.join(counts, F.col("node") == F.col("_node")).drop("_node"), "branches")
-        leaves = leaves.union(here.where(F.col("size") <= most).select("node", "class", none))
+        leaves = leaves.union(here.where(F.col("size") <= most).select("node", "class"))
         here = here.where(F.col("size") > most)
+        crowds = crowds.union(here.where(F.col("size") >= dense * F.col("parent")).select("node", "class", "size"))
+        here = here.where(F.col("size") < dense * F.col("parent"))
         if here.isEmpty():
-            return leaves
-    block = F.pmod(F.xxhash64("class", "tree"), F.ceil(F.col("size") / most))
-    return leaves.union(here.select(F.xxhash64("node", F.lit("block"), block), "class", "node"))
+            return leaves, crowds
+    return leaves, crowds.union(here.select("node", "class", "size"))
 
 
-def _pairs(leaves: DataFrame, classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def _pairs(leaves: DataFrame, crowds: DataFrame, classes: DataFrame, percent: int, most: int) -> tuple[DataFrame, DataFrame]:
     """Pairs (a, b) worth confirming: those with a most central member, and the others."""
     lowest = _VALUES * (percent / 100 - 0.25)
 
@@ -106,23 +109,26 @@ def _pairs(leaves: DataFrame, classes: DataFrame, percent: int) -> tuple[DataFra
                 fits = (alike >= lowest) & (100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes))
                 score = np.where(fits, alike, 0).sum(1)
                 centre = int(np.lexsort((ids, -score))[0])
+                if dealt is not None:
+                    found.append(([dealt], ids[[centre]], [2], [1000 * score[centre] // len(ids)]))
+                    continue
                 a, b = np.nonzero(np.triu(fits, 1))
                 kind = np.where((a == centre) | (b == centre), 0, 1)
                 found.append((np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), kind, np.zeros(len(a), np.int64)))
-                if dealt is not None:
-                    found.append(([dealt], ids[[centre]], [2], [score[centre]]))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)], ["a", "b", "kind", "score"])
 
+    block = F.pmod(F.xxhash64("class", "node"), F.ceil(F.col("size") / most))
+    blocks = crowds.select(F.xxhash64("node", F.lit("block"), block), "class", F.col("node").alias("dealt"))
     members = (
-        leaves.join(classes.select("class", "n_shingles", "sketch"), "class")
+        leaves.withColumn("dealt", F.lit(None).cast("bigint")).union(blocks).join(classes.select("class", "n_shingles", "sketch"), "class")
         .groupBy("node").agg(F.collect_list(F.struct("class", "n_shingles", "sketch")).alias("members"), F.max("dealt").alias("dealt"))
         .where(F.size("members") > 1)
     )
     found = stored(members.select("members", "dealt").mapInArrow(compare, "a bigint, b bigint, kind bigint, score bigint"), "pairs")
     centres = found.where("kind = 2").select(F.col("a").alias("node"), F.col("b").alias("centre"), "score")
     middle = stored(centres.groupBy("node").agg(F.max_by("centre", F.struct("score", "centre")).alias("middle")), "middles")
-    across = centres.join(middle, "node").where("centre != middle").select(F.least("centre", "middle").alias("a"), F.greatest("centre", "middle").alias("b"))
+    across = crowds.join(middle, "node").where("class != middle").select(F.least("class", "middle").alias("a"), F.greatest("class", "middle").alias("b"))
     first = stored(found.where("kind = 0").select("a", "b").union(across).distinct(), "first-pairs")
     return first, found.where("kind = 1").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
 
@@ -151,6 +157,55 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) ->
     return stored(pairs.join(sided("a"), "a").join(sided("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint"), "links")
 
 
+def _crowd_links(crowds: DataFrame, roots: DataFrame, docs: DataFrame, length: int, percent: int, block: int = 256) -> DataFrame:
+    """Links (a, b) within crowds that join two components of ``roots``.
+
+    Members outside their crowd's largest component meet all its members, block by block.
+    """
+    placed = crowds.join(roots.toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    parts = placed.groupBy("node", "root").agg(F.count(F.lit(1)).alias("n"))
+    main = parts.groupBy("node").agg(F.max_by("root", F.struct("n", "root")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
+    members = stored(placed.join(main, "node"), "crowds")
+    schema = "a bigint, b bigint"
+    if members.isEmpty():
+        return docs.sparkSession.createDataFrame([], schema)
+    texts = stored(docs.join(members.select(F.col("class").alias("doc")).distinct(), "doc").select(F.col("doc").alias("class"), "text"), "texts")
+    blocks = lambda count: F.ceil(F.col(count) / block).cast("int")
+    dealt = lambda count: F.pmod(F.xxhash64("class"), blocks(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    sides = members.join(texts, "class")
+    left = sides.select("node", "class", "root", "text", dealt("size").alias("block"), every("outside").alias("other"))
+    right = sides.where("root != main").select(
+        F.col("node").alias("crowd"), F.col("class").alias("outsider"), F.col("root").alias("own_root"), F.col("text").alias("own_text"),
+        dealt("outside").alias("own_other"), every("size").alias("own_block"),
+    )
+
+    def compare(all_members: pa.Table, outside: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64),) * 2]
+        if all_members.num_rows and outside.num_rows:
+            words = WordHashes()
+            ids, root = (all_members[c].to_numpy() for c in ("class", "root"))
+            sets = [shingles(t, words, length) for t in utf8(all_members["text"])]
+            sizes = np.array([len(s) for s in sets])
+            values = np.concatenate(sets)
+            order = np.argsort(values, kind="stable")
+            values, owner = values[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            for own, own_root, text in zip(outside["outsider"].to_pylist(), outside["own_root"].to_pylist(), utf8(outside["own_text"])):
+                own_set = shingles(text, words, length)
+                first = np.searchsorted(values, own_set)
+                n = np.searchsorted(values, own_set, "right") - first
+                holders = owner[np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)]
+                common = np.bincount(holders, minlength=len(sets))
+                linked = np.flatnonzero((100 * common >= percent * (sizes + len(own_set) - common)) & (root != own_root))
+                # One link to each component joins all of it.
+                linked = linked[np.unique(root[linked], return_index=True)[1]]
+                found.append((np.full(len(linked), own), ids[linked]))
+        return pa.table([pa.array(np.concatenate(x), pa.int64()) for x in zip(*found)], ["a", "b"])
+
+    met = left.groupBy("node", "block", "other").cogroup(right.groupBy("crowd", "own_block", "own_other"))
+    return stored(met.applyInArrow(compare, schema), "crowd-links")
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = 85, length: int = 5, trees: int = 20, levels: int = 8, most: int = 48
 ) -> DataFrame:
@@ -174,9 +229,11 @@ def near_duplicates(
         .select("class", "n_shingles", "sketch"),
         "class-sketches",
     )
-    first, others = _pairs(_leaves(classes, trees, levels, most), classes, percent)
-    links = _confirmed(first, source, length, percent)
-    roots = component_roots(links)
+    leaves, crowds = _leaves(classes, trees, levels, most)
+    first, others = _pairs(leaves, crowds, classes, percent, most)
+    roots = component_roots(_confirmed(first, source, length, percent))
+    if not crowds.isEmpty():
+        roots = component_roots(roots.union(_crowd_links(crowds, roots, source, length, percent)))
     ends = lambda side: roots.toDF(side, f"root_{side}")
     apart = others.join(ends("a"), "a", "left").join(ends("b"), "b", "left").where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
     more = _confirmed(apart.select("a", "b"), source, length, percent)
