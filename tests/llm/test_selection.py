@@ -97,3 +97,17 @@ def test_classifiers_tell_held_out_documents_apart(spark):
     none = labels.where("false")
     for model, score in ((fit_toxicity(docs, none, ~held_out), score_toxicity), (fit_quality(docs, none, ~held_out), score_quality)):
         assert all(0 <= r.score <= 1 for r in score(docs, model).collect())
+
+
+def test_toxic_words_count_by_their_beginnings(spark):
+    # Made-up insults: every fourth text has words that begin alike and never end alike.
+    rows = []
+    for i in range(900):
+        words = prose(i, 60 + i % 90, 5000).split()
+        if i % 4 == 0:
+            words[5], words[25], words[40] = (f"{b}{prose(i + 1000 * k, 1, 10**7)}" for k, b in enumerate(("schimpf", "insulte", "schimpf")))
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    held_out = remainder("doc_id", 4) == 2
+    found = score_toxicity(docs, fit_toxicity(docs, docs.select("doc_id", "toxic"), ~held_out)).where(held_out).collect()
+    assert np.mean([r.score >= 0.3 for r in found if r.toxic]) > 0.9 and np.mean([r.score >= 0.3 for r in found if not r.toxic]) < 0.05
