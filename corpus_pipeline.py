@@ -25,8 +25,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, that with the smallest doc_id."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group linked at a similarity of 0.8, that with the smallest doc_id."""
+    return docs.join(near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

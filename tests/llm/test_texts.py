@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from rows import SCHEMA, documents, known, prose, texts
 
+from corpus_pipeline import drop_near_duplicates
 from tidewater.llm.contamination import find_contamination
 from tidewater.llm.huffman import Codebook, code_lengths
 from tidewater.llm.near_duplicates import near_duplicates
@@ -78,6 +79,14 @@ def test_copies_linked_only_through_their_original_join_it(spark):
     assert {i: r["component_id"] for i, r in got.items()} == want
 
 
+def test_corpus_drops_near_copies_from_a_similarity_of_four_fifths(spark):
+    # One changed word of 55 leaves 46 of 56 runs of five words in common: 0.82.
+    words = prose(11, 55, 10**6).split()
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:20], "changed", *words[21:]])), (3, prose(12, 55, 10**6))]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id int, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_contamination_marks_every_benchmark_window(spark, docs):
     items = [("a", prose(2, 30)), ("b", "Three, short!"), ("c", None), ("d", " - "), (None, "漢字かな"), ("a", prose(4, 15).upper()), ("e", "not there at all")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
