@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.alignment import align_tokens, weigh_links
 from tidewater.llm.contamination import find_contamination
 from tidewater.llm.labelled import remainder
 from tidewater.llm.mixing import mix_documents
 from tidewater.llm.near_duplicates import near_duplicates
+from tidewater.llm.pieces import decode_pieces, encode_pieces, piece_model
 from tidewater.llm.quality import fit_quality, score_quality
 from tidewater.llm.repeated_spans import remove_repeats
 from tidewater.llm.sharding import balanced_shards
+from tidewater.llm.source_divergence import source_divergence
 from tidewater.llm.tables import new_folder, read_table
 from tidewater.llm.token_counts import count_tokens
 from tidewater.llm.token_files import read_token_files, write_token_files
@@ -99,3 +102,29 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 5) == 0
     model = fit_quality(docs, labels, ~held_out)
     return _predictions(score_quality(docs.select("doc_id", "text"), model), held_out)
+
+
+def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, side by side."""
+    docs = read_table(spark, source_dir, "documents")
+    aligned = align_tokens(docs, tokenizer_json(name="byte_bpe_50k.json"), piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    weighed = weigh_links(aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("bigint").alias("n_groups"), digest, "links"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def source_wording(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each source's words differ from the other sources and the whole of its language."""
+    return source_divergence(read_table(spark, source_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's sentencepiece ids and of the text decoded from them."""
+    model = piece_model()
+    decoded = decode_pieces(encode_pieces(read_table(spark, source_dir, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -12,12 +12,12 @@ from tokenizers import Tokenizer
 _SPACES = " \t\n\r\x0b\x0c"
 
 
-def tokenizer_json(path: str | None = None) -> str:
-    """The text of a tokenizer file; by default word_bpe_49k.json in $TOKENIZER_DIR.
+def tokenizer_json(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The text of a tokenizer file; by default the one called ``name`` in $TOKENIZER_DIR.
 
     It is read where the job is planned and sent to the executors with it.
     """
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
         return f.read()
 
 
