@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tidewater.llm.pieces import processor
 from tidewater.llm.tables import stored
-from tidewater.llm.tokens import load
+from tidewater.llm.tokens import byte_characters, load
 from tidewater.llm.words import slices
 
 #: Words with the spaces before them. Both tokenizers always break where a word ends.
@@ -26,16 +26,6 @@ _OTHER_SPACE = re.compile(r"[^\S ] ")
 _AFTER_WORDS = re.compile(r"(?<=\S)(?= +[^ ])")
 
 
-def _byte_characters() -> dict[str, int]:
-    """The characters that stand for bytes in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the other bytes for characters from 256 on.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class AlignedWords(dict):
     """How the tokens of both tokenizers lie against each other, once for each distinct word.
 
@@ -49,7 +39,7 @@ class AlignedWords(dict):
         # The tokenizer's own copy: special tokens' strings in a text are ordinary text here.
         self.a, self.b = Tokenizer.from_str(load(definition).to_str()), processor(model)
         self.a.encode_special_tokens = True
-        characters = _byte_characters()
+        characters = {c: b for b, c in enumerate(byte_characters())}
         self.a_bytes = {i: bytes(map(characters.__getitem__, token)) for token, i in self.a.get_vocab(False).items()}
         ids = range(self.b.get_piece_size())
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, map(self.b.id_to_piece, ids))]

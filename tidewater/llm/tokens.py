@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import functools
 import os
+import string
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -37,24 +39,68 @@ def splits_at_spaces(tokenizer: Tokenizer) -> bool:
     return all(ids(a + s + b) == ids(a) + ids(b) for a, b in (("word", "word"), ("x1", ",y"), ("", "word")) for s in (" ", "\n", " \t "))
 
 
+def byte_characters() -> list[str]:
+    """The characters that stand for the bytes 0 to 255 in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for characters from 256 on.
+    """
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(b if b in plain else next(others)) for b in range(256)]
+
+
+#: ASCII punctuation that always ends a word of letters; an apostrophe may belong to it.
+_PUNCTUATION = string.punctuation.replace("'", "")
+
+
 class WordTokens(dict):
-    """Ids of words as little-endian unsigned 32-bit integers, encoded once per distinct word.
+    """Ids of words as unsigned 32-bit integers, encoded once per distinct word.
 
-    For tokenizers that split at spaces only. Twice ``limit`` words are kept at most: when
-    the table is full it is set aside, and only words seen again come back from there.
+    For tokenizers that split at spaces only. Most of an encoding's time goes into normalising
+    and splitting the text. Western letters need neither, so a word of these goes straight to
+    the tokenizer's model, and punctuation after it is looked up apart. That is done if it
+    gives the ids of the full way for ``_SAMPLES``.
+
+    Twice ``limit`` words are kept at most: when the table is full it is set aside, and only
+    words seen again come back from there.
     """
 
+    _SAMPLES = ("word", "UPPER", "Écrire", "straße", "señorÑ", "unforeseeablynonsensical")
+
     def __init__(self, tokenizer: Tokenizer, limit: int = 300_000):
         super().__init__()
         if not splits_at_spaces(tokenizer):
             raise ValueError("the tokenizer keeps white space, so its words can't be encoded apart")
         self.tokenizer, self.limit, self.aside = tokenizer, limit, {}
+        self.characters = str.maketrans(dict(enumerate(byte_characters())))
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.direct = all(any(map(str.isalnum, token)) for token in special) and all(
+            self._whole(w) == self._letters(w) and self._whole(f"{w}.,!)") == self._whole(w) + self._whole(".,!)") for w in self._SAMPLES
+        )
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _letters(self, text: str) -> list[int]:
+        """Ids of letters below U+0130, whose lower case and composed form are simple."""
+        text = text.lower()
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(self.characters)
+        return [token.id for token in self.tokenizer.model.tokenize(text)]
+
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.direct:
+            letters = text.rstrip(_PUNCTUATION)
+            if letters.isalpha() and max(letters) < "\u0130":
+                if letters != text:
+                    return self[letters.encode()] + self[text[len(letters) :].encode()]
+                return array("I", self._letters(text)).tobytes()
+        return array("I", self._whole(text)).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
         value = self.aside.get(word)
-        if value is None:
-            value = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = value
+        self[word] = value = self._encode(word) if value is None else value
         return value
 
     def encode(self, text: bytes) -> bytes:
