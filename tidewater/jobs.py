@@ -21,6 +21,7 @@ from tidewater.plans import arrival_reports as ar
 from tidewater.plans import dimensions as dims
 from tidewater.plans import fact as fact_plans
 from tidewater.plans import fact_reports as fr
+from tidewater.plans import lake as lake_plans
 from tidewater.plans import news_reports as nr
 from tidewater.plans import quality
 from tidewater.plans import raw_checks as rc
@@ -41,6 +42,7 @@ def raw_inputs(spark: SparkSession, source_dir: str) -> RawInputs:
         articles=raw.article_metadata(spark, source_dir),
         demographics=raw.city_demographics(spark, source_dir),
         label_lines=raw.label_source_lines(spark, source_dir),
+        folder=source_dir,
     )
 
 
@@ -130,7 +132,7 @@ def build_notification_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact from the stored dimensions (building any that are missing) and
     write it; return it as read back."""
     root = lake(spark, source_dir, *FACT_INPUTS)
-    write_fact(spark, root)
+    write_fact(spark, root, source_dir)
     return read_table(spark, root, schemas.NOTIFICATION)
 
 
@@ -375,6 +377,11 @@ def lake_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.lake_inventory(spark, lake(spark, source_dir))
 
 
+def lake_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which version of each lake table is in use, since when and from where."""
+    return lake_plans.lake_freshness(spark, lake(spark, source_dir))
+
+
 def fact_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.referential_integrity(spark, lake(spark, source_dir))
 

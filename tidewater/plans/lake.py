@@ -4,6 +4,8 @@ The build writes the nine dimensions, reads them back and builds the fact from t
 stored tables, so the fact's keys are exactly those of the stored dimensions and its
 inputs benefit from partition pruning (month, publication day). Each table records the
 version of the files, or for the fact of the stored dimensions, that it was built from.
+A dimension that changes were merged into is kept up to date by merges: only a build
+without ``resume`` replaces it.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from tidewater import schemas
 from tidewater.plans import dimensions as dims
 from tidewater.plans.fact import FactFilter, notification_rows
 from tidewater.sources.labels import label_entries
-from tidewater.sources.lake import input_version, manifest, read_partitions, read_table, write_table
+from tidewater.sources.lake import input_version, manifest, publication, read_partitions, read_table, write_table
 
 # Dimensions the fact reads.
 FACT_INPUTS = (schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS, schemas.DEMOGRAPHICS, schemas.PORT)
@@ -34,12 +36,13 @@ DIMENSION_WRITERS = 9
 
 @dataclass(frozen=True)
 class RawInputs:
-    """The four raw inputs of a lake build."""
+    """The four raw inputs of a lake build, and the folder they come from, if any."""
 
     arrivals: DataFrame
     articles: DataFrame
     demographics: DataFrame
     label_lines: DataFrame
+    folder: str | None = None
 
 
 @dataclass(frozen=True)
@@ -65,8 +68,9 @@ def _dimension_loads(spark: SparkSession, raw: RawInputs, entries: DataFrame) ->
     ]
 
 
-def _days(start: datetime.date, end: datetime.date) -> list[datetime.date]:
-    return [start + datetime.timedelta(days=i) for i in range((end - start).days + 1)]
+def fact_days(flt: FactFilter = FactFilter()) -> list[datetime.date]:
+    """The days whose articles the fact reads."""
+    return [flt.date_from + datetime.timedelta(days=i) for i in range((flt.date_to - flt.date_from).days + 1)]
 
 
 def fact_from_lake(spark: SparkSession, root: str, flt: FactFilter = FactFilter()) -> DataFrame:
@@ -78,7 +82,7 @@ def fact_from_lake(spark: SparkSession, root: str, flt: FactFilter = FactFilter(
     return notification_rows(
         read_table(spark, root, schemas.ARRIVAL),
         read_table(spark, root, schemas.TRAVELLER),
-        read_partitions(spark, root, schemas.NEWS, _days(flt.date_from, flt.date_to)),
+        read_partitions(spark, root, schemas.NEWS, fact_days(flt)),
         read_table(spark, root, schemas.DEMOGRAPHICS),
         read_table(spark, root, schemas.PORT),
         flt,
@@ -96,21 +100,38 @@ def row_counts(spark: SparkSession, root: str, specs=schemas.ALL_TABLES) -> Data
 
 
 def _is_current(spark: SparkSession, root: str, spec: schemas.TableSpec, source: str | None) -> bool:
-    """Whether the table is complete and was built from ``source``."""
+    """Whether the table is complete and was built from ``source``.
+
+    A dimension with merged changes is current whatever its first files are now, as a new
+    build would lose the changes.
+    """
     table = manifest(spark, root, spec)
-    return table is not None and source is not None and table.source == source
+    merged = table is not None and table.merged and spec is not schemas.NOTIFICATION
+    return merged or (table is not None and source is not None and table.source == source)
 
 
-def _fact_source(spark: SparkSession, root: str) -> str:
+def fact_source(spark: SparkSession, root: str) -> str:
     """The stored versions of the dimensions that the fact reads."""
     tables = [manifest(spark, root, spec) for spec in FACT_INPUTS]
     return " ".join(folder.name for table in tables for folder in table.folders)
 
 
-def write_fact(spark: SparkSession, root: str) -> None:
+def fact_is_current(spark: SparkSession, root: str) -> bool:
+    """Whether the stored fact was built from the dimensions as they are stored now."""
+    return _is_current(spark, root, schemas.NOTIFICATION, fact_source(spark, root))
+
+
+def write_fact(spark: SparkSession, root: str, folder: str | None = None) -> None:
     """Build the notification fact from the stored dimensions and write it."""
-    source = _fact_source(spark, root)
-    write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION, source=source)
+    source = fact_source(spark, root)
+    write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION, source=source, source_folder=folder)
+
+
+def lake_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per lake table the stored version in use, when it was published and from which source
+    folder; NULL for a table never published."""
+    rows = [(spec.name, *(publication(spark, root, spec) or (None, None, None))) for spec in schemas.ALL_TABLES]
+    return spark.createDataFrame(rows, "table_name string, version string, published_at timestamp, source_folder string")
 
 
 def build_lake(
@@ -148,15 +169,16 @@ def build_lake(
             # large tables submitted first, so the small ones fill the cores left idle.
             with ThreadPoolExecutor(max_workers=min(DIMENSION_WRITERS, len(todo))) as pool:
                 writes = [
-                    pool.submit(lambda x=load: write_table(x.build(), root, x.spec, source=versions[id(x.raw)]))
+                    pool.submit(lambda x=load: write_table(
+                        x.build(), root, x.spec, source=versions[id(x.raw)], source_folder=raw.folder))
                     for load in todo
                 ]
                 for write in writes:
                     write.result()
         finally:
             entries.unpersist()
-    if with_fact and not (resume and _is_current(spark, root, schemas.NOTIFICATION, _fact_source(spark, root))):
-        write_fact(spark, root)
+    if with_fact and not (resume and fact_is_current(spark, root)):
+        write_fact(spark, root, raw.folder)
     return row_counts(spark, root, tables) if report else None
 
 

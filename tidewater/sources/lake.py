@@ -7,9 +7,10 @@ write. No published file is ever changed, so a stop at any point leaves the last
 table whole, and a DataFrame opened before a write stays readable after it.
 
 Replacing some partitions writes only those: the manifest keeps the older folders and
-lists which of their partitions no longer count. After ``MAX_FOLDERS`` such writes the table
-is written as one folder again. Folders that a table no longer uses stay on disk; remove
-them, by age, once no job can still be reading them.
+lists which of their partitions no longer count. After ``MAX_FOLDERS`` such writes the
+changes since the table's last full write are joined into one folder; the rest of the table
+stays as it is. Folders that a table no longer uses stay on disk; remove them, by age, once
+no job can still be reading them.
 
 Reads always use the declared schema and put partition columns back at their declared
 positions, so NULL-valued partitions and empty tables read back correctly.
@@ -17,6 +18,7 @@ positions, so NULL-valued partitions and empty tables read back correctly.
 
 from __future__ import annotations
 
+import datetime
 import json
 import threading
 import uuid
@@ -33,7 +35,7 @@ from tidewater.schemas import TableSpec
 from tidewater.session import shuffle_partitions
 
 POINTER = "_CURRENT"
-# Version folders a table may consist of before a write joins them into one.
+# Version folders a table may consist of before a write joins all but the first.
 MAX_FOLDERS = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -70,10 +72,16 @@ class Folder:
 
 @dataclass
 class Manifest:
-    """What a published table consists of, oldest folder first, and what it was built from."""
+    """What a published table consists of, oldest folder first, and what it was built from.
+
+    ``source`` is the version of its inputs, ``source_folder`` where the last write's inputs
+    lie, and ``merged`` tells that changes were merged in since it was built.
+    """
 
     folders: list[Folder]
     source: str | None = None
+    source_folder: str | None = None
+    merged: bool = False
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -130,11 +138,24 @@ def manifest(spark: SparkSession, root: str, spec: TableSpec) -> Manifest | None
     if not text:
         return None
     stored = json.loads(text)
-    found = Manifest([Folder(**f) for f in stored["folders"]], stored["source"])
+    found = Manifest(**{**stored, "folders": [Folder(**f) for f in stored["folders"]]})
     complete = all(_exists(spark, f"{base}/{f.name}/_SUCCESS") for f in found.folders)
     return found if complete else None
 
 
+def publication(spark: SparkSession, root: str, spec: TableSpec) -> tuple[str, datetime.datetime, str | None] | None:
+    """The stored version that readers get now, when it was published, and its source folder.
+
+    Every write adds a version folder, so the newest one's name stands for the version.
+    """
+    table = manifest(spark, root, spec)
+    if table is None:
+        return None
+    fs, pointer, _ = _jvm_fs(spark, f"{table_path(root, spec)}/{POINTER}")
+    published = datetime.datetime.fromtimestamp(fs.getFileStatus(pointer).getModificationTime() / 1000, datetime.timezone.utc)
+    return table.folders[-1].name, published, table.source_folder
+
+
 def _publish(spark: SparkSession, root: str, spec: TableSpec, table: Manifest) -> None:
     write_text(spark, f"{table_path(root, spec)}/{POINTER}", json.dumps(asdict(table)))
 
@@ -211,34 +232,44 @@ def write_table(
     max_records_per_file: int | None = None,
     write_tasks: int | None = None,
     source: str | None = None,
+    source_folder: str | None = None,
 ) -> None:
     """Replace table ``spec`` under ``root`` with ``df``.
 
     Rows are laid out by :func:`laid_out_for_write`, or spread evenly over
-    ``write_tasks`` tasks. ``source`` describes the inputs and is kept in the manifest.
+    ``write_tasks`` tasks. ``source`` and ``source_folder`` describe the inputs and are
+    kept in the manifest.
     """
     folder = _write_folder(df, root, spec, max_records_per_file, write_tasks)
-    _publish(df.sparkSession, root, spec, Manifest([folder], source))
+    _publish(df.sparkSession, root, spec, Manifest([folder], source, source_folder))
 
 
-def replace_partitions(df: DataFrame, root: str, spec: TableSpec, partitions: Iterable[str]) -> None:
+def replace_partitions(
+    df: DataFrame,
+    root: str,
+    spec: TableSpec,
+    partitions: Iterable[str],
+    source: str | None = None,
+    source_folder: str | None = None,
+) -> None:
     """Replace the named ``partitions`` (:func:`partition_key` texts) of a table with ``df``.
 
     All rows of ``df`` must belong to them; one that gets no rows is empty afterwards.
-    Other partitions are neither read nor written, but for every ``MAX_FOLDERS``-th call.
-    The table is created when missing. It no longer counts as built from its source.
+    Other partitions are neither read nor written, but for every ``MAX_FOLDERS``-th call,
+    which also joins those that earlier calls have replaced. The table is created when
+    missing, and counts as merged from then on. ``source`` and ``source_folder``, where
+    given, take the place of those stored.
     """
     spark = df.sparkSession
     partitions = sorted(set(partitions))
-    table = manifest(spark, root, spec)
-    if table is None:
-        write_table(df, root, spec)
-    elif len(table.folders) >= MAX_FOLDERS:
-        others = read_table(spark, root, spec).where(~partition_key(spec).isin(partitions))
-        write_table(others.unionByName(df.select(*spec.columns)), root, spec)
-    else:
-        older = [Folder(f.name, sorted({*f.replaced, *partitions})) for f in table.folders]
-        _publish(spark, root, spec, Manifest([*older, _write_folder(df, root, spec, None, None)]))
+    data = df.select(*spec.columns)
+    table = manifest(spark, root, spec) or Manifest([])
+    older = [Folder(f.name, sorted({*f.replaced, *partitions})) for f in table.folders]
+    if len(older) >= MAX_FOLDERS:
+        changed = [_open(spark, root, spec, f, [f"{table_path(root, spec)}/{f.name}"]) for f in older[1:]]
+        data, older = reduce(DataFrame.unionByName, changed, data), older[:1]
+    folder = _write_folder(data, root, spec, None, None)
+    _publish(spark, root, spec, Manifest([*older, folder], source or table.source, source_folder or table.source_folder, True))
 
 
 def _require(spark: SparkSession, root: str, spec: TableSpec) -> Manifest:
