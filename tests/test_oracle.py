@@ -10,7 +10,7 @@ from tidewater.plans import fact as fact_plans
 from tidewater.plans import fact_reports as fr
 from tidewater.plans import news_reports as nr
 from tidewater.plans import raw_checks as rc
-from tidewater.plans import releases
+from tidewater.plans import news_terms, releases, visitors
 from tidewater.sources import labels
 
 CASES = [
@@ -56,6 +56,9 @@ CASES = [
     ("arrivals_by_destination_state", jobs.arrivals_by_destination_state, ar.ARRIVALS_BY_DESTINATION_STATE_SQL),
     ("traveller_age_gender_mix", jobs.traveller_age_gender_mix, ar.TRAVELLER_AGE_GENDER_MIX_SQL),
     ("busiest_flights", jobs.busiest_flights, ar.BUSIEST_FLIGHTS_SQL),
+    ("broadcast_latest_news", jobs.broadcast_latest_news, visitors.BROADCAST_LATEST_NEWS_SQL),
+    ("travellers_present_by_state", jobs.travellers_present_by_state, visitors.TRAVELLERS_PRESENT_BY_STATE_SQL),
+    ("news_abstract_terms", jobs.news_abstract_terms, news_terms.NEWS_ABSTRACT_TERMS_SQL),
     ("fact_fanout_by_port_day", jobs.fact_fanout_by_port_day, fact_plans.FACT_FANOUT_SQL),
 ]
 

@@ -25,7 +25,7 @@ from tidewater.plans import lake as lake_plans
 from tidewater.plans import news_reports as nr
 from tidewater.plans import quality
 from tidewater.plans import raw_checks as rc
-from tidewater.plans import releases
+from tidewater.plans import news_terms, releases, visitors
 from tidewater.plans.article_groups import article_identity_groups as _identity_groups
 from tidewater.plans.incremental import load_month
 from tidewater.plans.lake import FACT_INPUTS, RawInputs, build_lake, fact_from_lake, resume_build, write_fact
@@ -257,8 +257,21 @@ def stratified_arrival_sample(spark: SparkSession, source_dir: str) -> DataFrame
         stored(spark, source_dir, schemas.ARRIVAL), ["imm_port"], ["imm_main_cic_id"], 0.01, seed=7)
 
 
+def travellers_present_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors.travellers_present_by_state(stored(spark, source_dir, schemas.ARRIVAL))
+
+
+def broadcast_latest_news(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = lake(spark, source_dir, schemas.ARRIVAL, schemas.NEWS)
+    return visitors.broadcast_latest_news(read_table(spark, root, schemas.ARRIVAL), read_table(spark, root, schemas.NEWS))
+
+
 # Reports over the news dimension and the raw article metadata.
 
+def news_abstract_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return news_terms.news_abstract_terms(stored(spark, source_dir, schemas.NEWS))
+
+
 def news_training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return nr.news_training_labels(stored(spark, source_dir, schemas.NEWS))
 
@@ -343,11 +356,9 @@ def quarantine_bad_articles(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reports over the fact.
 
 def travel_spread(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fr.travel_spread(
-        stored(spark, source_dir, schemas.NOTIFICATION),
-        stored(spark, source_dir, schemas.STATE),
-        stored(spark, source_dir, schemas.TRAVEL_MODE),
-    )
+    tables = (schemas.NOTIFICATION, schemas.STATE, schemas.TRAVEL_MODE)
+    root = lake(spark, source_dir, *tables)
+    return fr.travel_spread(*(read_table(spark, root, spec) for spec in tables))
 
 
 def traveller_article_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
