@@ -54,7 +54,7 @@ class _Load:
     build: Callable[[], DataFrame]
 
 
-def _dimension_loads(spark: SparkSession, raw: RawInputs, entries: DataFrame) -> list[_Load]:
+def dimension_loads(spark: SparkSession, raw: RawInputs, entries: DataFrame) -> list[_Load]:
     return [
         _Load(schemas.TRAVELLER, raw.arrivals, lambda: dims.traveller_dimension(raw.arrivals)),
         _Load(schemas.ARRIVAL, raw.arrivals, lambda: dims.arrival_dimension(raw.arrivals)),
@@ -155,7 +155,7 @@ def build_lake(
     wanted = {spec.name for spec in [*tables, *(FACT_INPUTS if with_fact else ())]}
     # Parsed on first use and shared by the four label tables.
     entries = label_entries(raw.label_lines)
-    loads = [load for load in _dimension_loads(spark, raw, entries) if load.spec.name in wanted]
+    loads = [load for load in dimension_loads(spark, raw, entries) if load.spec.name in wanted]
     read = {id(load.raw): load.raw for load in loads if load.raw is not None}
     versions = {id(None): "built in", **{key: input_version(df) for key, df in read.items()}}
     todo = [

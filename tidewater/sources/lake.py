@@ -188,40 +188,73 @@ def partition_key(spec: TableSpec) -> Column:
     return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)) for c in spec.partition_by])
 
 
-def laid_out_for_write(df: DataFrame, spec: TableSpec) -> DataFrame:
+def laid_out_for_write(df: DataFrame, spec: TableSpec, write_tasks: int | None = None) -> DataFrame:
     """``df``'s rows arranged for a partitioned write of ``spec``.
 
     Rows are rebalanced on the partition columns: adaptive execution sizes the writer
     tasks by data volume and splits a partition value that holds much of the data over
-    several tasks. Tables with many small partitions (one per day) are instead hashed on
-    the partition columns over ``spark.sql.shuffle.partitions`` writers, so each value's
+    several tasks. With ``write_tasks`` they are dealt evenly to as many tasks instead.
+
+    Tables with many small partitions (one per day) are hashed on the partition columns over
+    ``write_tasks``, or else ``spark.sql.shuffle.partitions``, writers, so each value's
     rows are written by one task and the values spread over all writers. Only rows without
     a value, which may be a large share, are dealt to all writers by their key.
     """
     data = df.select(*spec.columns)
-    if not spec.partition_by:
-        return data
     if spec.many_partitions:
-        writers = shuffle_partitions(df.sparkSession)
+        writers = write_tasks or shuffle_partitions(df.sparkSession)
         no_value = F.when(F.coalesce(*spec.partition_by).isNull(), F.pmod(F.xxhash64(*spec.key), F.lit(writers)))
         return data.repartition(writers, *spec.partition_by, no_value)
-    return data.hint("rebalance", *spec.partition_by)
+    if write_tasks:
+        return data.repartition(write_tasks)
+    return data.hint("rebalance", *spec.partition_by) if spec.partition_by else data
 
 
-def _write_folder(
-    df: DataFrame, root: str, spec: TableSpec, max_records_per_file: int | None, write_tasks: int | None
-) -> Folder:
-    """Write ``df`` to a new version folder of the table, not yet published."""
-    folder = Folder(f"v-{uuid.uuid4().hex}")
-    data = df.select(*spec.columns).repartition(write_tasks) if write_tasks else laid_out_for_write(df, spec)
+def _write_parquet(
+    df: DataFrame, path: str, spec: TableSpec, max_records_per_file: int | None = None, write_tasks: int | None = None
+) -> None:
+    """Write ``df`` to the new folder ``path``, laid out and partitioned as ``spec`` says."""
     # Task output is moved into place at task commit (committer v2): safe here because
     # the folder is published only after the whole job has succeeded.
+    data = laid_out_for_write(df, spec, write_tasks)
     writer = data.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
-    writer.parquet(f"{table_path(root, spec)}/{folder.name}")
+    writer.parquet(path)
+
+
+def write_plain_table(df: DataFrame, root: str, spec: TableSpec, write_tasks: int | None = None) -> str:
+    """Write ``df`` as one plain Parquet folder that any reader opens by its path; return the path.
+
+    The folder is completed under a hidden name beside its place and then renamed. A former
+    table at that path is kept under a hidden name too. A stop between the two renames leaves
+    the path empty until the next write; no reader ever finds a part of a table there.
+    """
+    spark = df.sparkSession
+    path, version = table_path(root, spec), uuid.uuid4().hex
+    hidden = lambda state: f"{root.rstrip('/')}/{spec.area}/_{state}-{spec.name}-{version}"
+    fs, target, jvm = _jvm_fs(spark, path)
+    place = jvm.org.apache.hadoop.fs.Path
+    written = place(hidden("new"))
+    _write_parquet(df, hidden("new"), spec, write_tasks=write_tasks)
+    if all(entry.getPath().getName().startswith("_") for entry in fs.listStatus(written)):
+        # Without a partition there is no file to tell the columns, so one empty file does.
+        spark.createDataFrame([], spec.schema).coalesce(1).write.mode("append").parquet(hidden("new"))
+    moves = [(target, place(hidden("former")))] if fs.exists(target) else []
+    for source, to in [*moves, (written, target)]:
+        if not fs.rename(source, to):
+            raise OSError(f"{source} could not be renamed to {to}")
+    return path
+
+
+def _write_folder(
+    df: DataFrame, root: str, spec: TableSpec, max_records_per_file: int | None, write_tasks: int | None
+) -> Folder:
+    """Write ``df`` to a new version folder of the table, not yet published."""
+    folder = Folder(f"v-{uuid.uuid4().hex}")
+    _write_parquet(df, f"{table_path(root, spec)}/{folder.name}", spec, max_records_per_file, write_tasks)
     return folder
 
 
