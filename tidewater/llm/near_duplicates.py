@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import stored
 from tidewater.llm.words import Sequences, WordHashes, mixed, signed, slices, utf8
 from tidewater.operators.components import component_roots
+from tidewater.operators.joins import fits_broadcast
 
 _VALUES = 64
 _ODD = np.array([random.Random(i).getrandbits(64) | 1 for i in range(_VALUES)], np.uint64)
@@ -133,11 +134,20 @@ def _pairs(leaves: DataFrame, crowds: DataFrame, classes: DataFrame, percent: in
     return first, found.where("kind = 1").select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
 
 
+def _texts(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """(doc, text) of the documents in ``needed``.
+
+    Up to 64 MB of ids go to all tasks, so that texts nobody needs are not shuffled.
+    """
+    needed = stored(needed.distinct(), "needed-documents")
+    ids = F.broadcast(needed) if fits_broadcast(needed, 64 << 20) else needed
+    return stored(docs.join(ids, "doc", "left_semi").select("doc", "text"), "texts")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose full sets have 100 * intersection >= percent * union."""
     pairs = stored(pairs, "candidates")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    texts = stored(docs.join(ends, "doc").select("doc", "text"), "texts")
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, last = WordHashes(), {"a": (None, None), "b": (None, None)}
@@ -169,7 +179,7 @@ def _crowd_links(crowds: DataFrame, roots: DataFrame, docs: DataFrame, length: i
     schema = "a bigint, b bigint"
     if members.isEmpty():
         return docs.sparkSession.createDataFrame([], schema)
-    texts = stored(docs.join(members.select(F.col("class").alias("doc")).distinct(), "doc").select(F.col("doc").alias("class"), "text"), "texts")
+    texts = _texts(docs, members.select(F.col("class").alias("doc"))).withColumnRenamed("doc", "class")
     blocks = lambda count: F.ceil(F.col(count) / block).cast("int")
     dealt = lambda count: F.pmod(F.xxhash64("class"), blocks(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
