@@ -19,8 +19,12 @@ from tidewater.llm.tables import stored
 from tidewater.llm.tokens import byte_characters, load
 from tidewater.llm.words import slices
 
-#: Words with the spaces before them. Both tokenizers always break where a word ends.
-_WORDS = re.compile(r" *[^ ]+(?: +\Z)?| +\Z")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: ASCII that ends a run of Latin letters for both tokenizers; an apostrophe may go on with it.
+_ENDS = r"\x00-\x1F!-&(-@\[-`{-\x7F"
+#: Words with the spaces and other characters before them. Both tokenizers always break between two.
+_WORDS = re.compile(rf" *[^ {_LATIN}]*[{_LATIN}]+(?:[^ {_ENDS}{_LATIN}][^ {_LATIN}]*[{_LATIN}]*)*| *[^ {_LATIN}]+| +")
+_LETTERS = re.compile(rf" [{_LATIN}]+")
 #: Where other white space comes before a space, the next word may depend on it.
 _OTHER_SPACE = re.compile(r"[^\S ] ")
 _AFTER_WORDS = re.compile(r"(?<=\S)(?= +[^ ])")
@@ -34,12 +38,13 @@ class AlignedWords(dict):
     a time. Words not seen lately go at twice ``limit`` words.
     """
 
-    def __init__(self, definition: str, model: bytes, limit: int = 150_000):
+    def __init__(self, definition: str, model: bytes, limit: int = 100_000):
         super().__init__()
         # The tokenizer's own copy: special tokens' strings in a text are ordinary text here.
         self.a, self.b = Tokenizer.from_str(load(definition).to_str()), processor(model)
         self.a.encode_special_tokens = True
-        characters = {c: b for b, c in enumerate(byte_characters())}
+        self.characters = dict(enumerate(byte_characters()))
+        characters = {c: b for b, c in self.characters.items()}
         self.a_bytes = {i: bytes(map(characters.__getitem__, token)) for token, i in self.a.get_vocab(False).items()}
         ids = range(self.b.get_piece_size())
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, map(self.b.id_to_piece, ids))]
@@ -48,6 +53,7 @@ class AlignedWords(dict):
         self.sizes[1, : len(ids)] = [len(t) for t in self.b_bytes]
         # An id as text, followed by a comma, by the bar after A's ids or by a group's end.
         self.names = [f"{i}{end}" for i in range(self.sizes.shape[1]) for end in ",|;"]
+        self.name_sizes = np.array(list(map(len, self.names)))
         self.limit, self.aside = limit, {}
 
     def _align(self, a: list[list[int]], b: list[list[int]]) -> Iterator[tuple[int, int, str, bytes]]:
@@ -66,14 +72,27 @@ class AlignedWords(dict):
         order = order[np.lexsort((side[order], group))]
         ids, side = ids[order], side[order]
         turns = np.diff(side, append=0)
-        names = list(map(self.names.__getitem__, (3 * ids + np.select([turns > 0, turns < 0], [1, 2])).tolist()))
+        names = 3 * ids + np.where(turns > 0, 1, 0) + np.where(turns < 0, 2, 0)
+        text = "".join(map(self.names.__getitem__, names.tolist()))
         # Of a group's tokens, only the last of A and the last of B end together.
         links = ids[turns > 0] << 32 | ids[turns < 0]
         stops = np.cumsum(counts.sum(1))
         linked = np.r_[0, np.cumsum(turns < 0)[stops - 1]].tolist()
-        stops = [0, *stops.tolist()]
+        stops = np.r_[0, np.cumsum(self.name_sizes[names])[stops - 1]].tolist()
+        links = links.tobytes()
         for k, (n_a, n_b) in enumerate(counts.tolist()):
-            yield n_a, n_b, "".join(names[stops[k] : stops[k + 1]]), links[linked[k] : linked[k + 1]].tobytes()
+            yield n_a, n_b, text[stops[k] : stops[k + 1]], links[8 * linked[k] : 8 * linked[k + 1]]
+
+    def _encode_a(self, words: list[str]) -> list[list[int]]:
+        """Ids of A. A space and letters are never split, so they go straight to the model."""
+        ids, model = [], self.a.model
+        for word in words:
+            if _LETTERS.fullmatch(word):
+                text = word.encode().decode("latin-1").translate(self.characters)
+                ids.append([token.id for token in model.tokenize(text)])
+            else:
+                ids.append(self.a.encode(word, add_special_tokens=False).ids)
+        return ids
 
     def learn(self, words: set[str]) -> None:
         """Take up all of ``words``; they stay at least until the next call."""
@@ -86,15 +105,16 @@ class AlignedWords(dict):
         new = list(new.difference(self))
         if not new:
             return
-        a = [found.ids for found in self.a.encode_batch_fast(new, add_special_tokens=False)]
-        # The library puts the first space there itself.
-        b = self.b.encode([word[1:] for word in new], num_threads=1)
-        self.update(dict.fromkeys(new))
-        same = lambda word, x, y: b"".join(map(self.a_bytes.__getitem__, x)) == word.encode() == b"".join(map(self.b_bytes.__getitem__, y))
-        right = [(word, x, y) for word, x, y in zip(new, a, b) if same(word, x, y)]
-        if right:
-            words, a, b = zip(*right)
-            self.update(zip(words, self._align(a, b)))
+        a = self._encode_a(new)
+        # A letter before the word keeps the library from putting a space there; its token goes.
+        b = [ids[1:] for ids in self.b.encode([f"a{word}" for word in new], num_threads=1)]
+        covered = lambda table, ids: b"".join(map(table.__getitem__, ids))
+        if not covered(self.a_bytes, chain.from_iterable(a)) == "".join(new).encode() == covered(self.b_bytes, chain.from_iterable(b)):
+            self.update(dict.fromkeys(new))
+            right = [(w, x, y) for w, x, y in zip(new, a, b) if covered(self.a_bytes, x) == w.encode() == covered(self.b_bytes, y)]
+            new, a, b = zip(*right) if right else ([], [], [])
+        if new:
+            self.update(zip(new, self._align(a, b)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -124,7 +144,7 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = aligned_words(*shared.value)
-        for batch in slices(batches, 2 << 20):
+        for batch in slices(batches, 1 << 20):
             texts = [_words(text) if text else [] for text in batch["text"].to_pylist()]
             table.learn(set(chain.from_iterable(texts)))
             rows = []
