@@ -25,7 +25,7 @@ from tidewater.plans import lake as lake_plans
 from tidewater.plans import news_reports as nr
 from tidewater.plans import quality
 from tidewater.plans import raw_checks as rc
-from tidewater.plans import news_terms, releases, visitors
+from tidewater.plans import news_terms, releases, spread, traveller_records as records, visitors
 from tidewater.plans.article_groups import article_identity_groups as _identity_groups
 from tidewater.plans.incremental import load_month
 from tidewater.plans.lake import FACT_INPUTS, RawInputs, build_lake, fact_from_lake, resume_build, write_fact
@@ -266,8 +266,36 @@ def broadcast_latest_news(spark: SparkSession, source_dir: str) -> DataFrame:
     return visitors.broadcast_latest_news(read_table(spark, root, schemas.ARRIVAL), read_table(spark, root, schemas.NEWS))
 
 
+def _spread_inputs(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    tables = (schemas.ARRIVAL, schemas.PORT, schemas.STATE, schemas.DEMOGRAPHICS, schemas.NEWS)
+    root = lake(spark, source_dir, *tables)
+    return [read_table(spark, root, spec) for spec in tables]
+
+
+def onward_travel_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spread.onward_travel_alerts(*_spread_inputs(spark, source_dir))
+
+
+def state_spread_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spread.state_spread_features(*_spread_inputs(spark, source_dir))
+
+
+def traveller_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one readable record per traveller, apart from the lake; return them as read back."""
+    tables = (schemas.ARRIVAL, schemas.TRAVELLER, schemas.PORT, schemas.TRAVEL_MODE, schemas.STATE, schemas.VISA)
+    root = lake(spark, source_dir, *tables)
+    arrival, traveller, *names = (read_table(spark, root, spec) for spec in tables)
+    target = lake_root(spark, source_dir, "records")
+    records.write_records(records.traveller_records(arrival, traveller, entries(spark, source_dir), *names), target)
+    return read_table(spark, target, records.RECORDS)
+
+
 # Reports over the news dimension and the raw article metadata.
 
+def rising_news_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return news_terms.rising_news_terms(stored(spark, source_dir, schemas.NEWS))
+
+
 def news_abstract_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return news_terms.news_abstract_terms(stored(spark, source_dir, schemas.NEWS))
 
@@ -353,6 +381,11 @@ def quarantine_bad_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_quarantine(spark, source_dir, "article_metadata", bad)
 
 
+def quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    codes = dims.block_entries(entries(spark, source_dir), dims.PORT_BLOCK)
+    return rc.quarantine_summary(raw.arrival_records(spark, source_dir), codes, raw.article_metadata(spark, source_dir))
+
+
 # Reports over the fact.
 
 def travel_spread(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -56,17 +56,21 @@ def arrivals_by_visa_and_mode(arrival: DataFrame, visa: DataFrame, mode: DataFra
     ).agg(F.sum("arrivals").cast("bigint").alias("arrivals"))
 
 
-def arrivals_by_citizenship(arrival: DataFrame, entries: DataFrame) -> DataFrame:
-    """Arrivals per citizenship code with the country's whole cleaned label."""
-    per_code = arrival.groupBy("imm_cntyl").agg(_rows().alias("arrivals"))
-    countries = (
+def country_names(entries: DataFrame) -> DataFrame:
+    """Country code (``_code``) and its whole cleaned label; a repeated code keeps the first."""
+    return (
         entries.where(F.col("block") == "i94cntyl")
         .withColumn("_code", F.col("code").try_cast("int"))
         .where(F.col("_code").isNotNull())
         .groupBy("_code")
         .agg(F.min_by("label", "position").alias("country"))
     )
-    joined = checked_join(per_code, countries, [("imm_cntyl", "_code")], how="left")
+
+
+def arrivals_by_citizenship(arrival: DataFrame, entries: DataFrame) -> DataFrame:
+    """Arrivals per citizenship code with the country's whole cleaned label."""
+    per_code = arrival.groupBy("imm_cntyl").agg(_rows().alias("arrivals"))
+    joined = checked_join(per_code, country_names(entries), [("imm_cntyl", "_code")], how="left")
     return joined.select("imm_cntyl", "country", "arrivals")
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions import is_blank, parse_iso_date, sas_day_to_date, yyyymmdd_to_date
+from tidewater.functions import double_to_int, is_blank, parse_iso_date, sas_day_to_date, yyyymmdd_to_date
 from tidewater.operators.joins import checked_join
 from tidewater.sources.labels import LABEL_ENTRIES_SQL
 
@@ -62,12 +62,16 @@ def _reasons(rules: Sequence[tuple[str, Column]]) -> Column:
     return F.filter(flagged, lambda x: x.isNotNull())
 
 
-def quarantine_arrivals(arrivals: DataFrame, port_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw arrivals into (failing rows with ``reasons``, passing rows).
+ARRIVAL_RULES = ("no_arrival", "departs_before_arrival", "unknown_port")
+ARTICLE_RULES = ("no_date", "no_text")
+
 
-    Rules in order: 'no_arrival' (arrdate NULL or NaN), 'departs_before_arrival'
-    (depdate below arrdate), 'unknown_port' (i94port NULL or not exactly a code of the
-    port block). ``port_codes`` has one column ``code``.
+def checked_arrivals(arrivals: DataFrame, port_codes: DataFrame) -> DataFrame:
+    """Raw arrivals with ``reasons``, the :data:`ARRIVAL_RULES` that each row fails, in order.
+
+    'no_arrival' (arrdate NULL or NaN), 'departs_before_arrival' (depdate below arrdate),
+    'unknown_port' (i94port NULL or not exactly a code of the port block). ``port_codes``
+    has one column ``code``.
     """
     codes = port_codes.select(F.col("code").alias("_port_code")).distinct()
     marked = checked_join(arrivals, codes, [("i94port", "_port_code")], how="left")
@@ -75,32 +79,58 @@ def quarantine_arrivals(arrivals: DataFrame, port_codes: DataFrame) -> tuple[Dat
     departs_before = F.coalesce(
         ~F.isnan("depdate") & ~F.isnan("arrdate") & (F.col("depdate") < F.col("arrdate")), F.lit(False)
     )
-    unknown_port = F.col("_port_code").isNull()
-    with_reasons = marked.withColumn(
-        "reasons",
-        _reasons([("no_arrival", no_arrival), ("departs_before_arrival", departs_before), ("unknown_port", unknown_port)]),
-    ).drop("_port_code")
-    bad = with_reasons.where(F.size("reasons") > 0)
-    good = with_reasons.where(F.size("reasons") == 0).drop("reasons")
-    return bad, good
+    fails = (no_arrival, departs_before, F.col("_port_code").isNull())
+    return marked.withColumn("reasons", _reasons(list(zip(ARRIVAL_RULES, fails)))).drop("_port_code")
+
+
+def checked_articles(articles: DataFrame) -> DataFrame:
+    """Raw article rows with ``reasons``, the :data:`ARTICLE_RULES` that each row fails, in order.
+
+    'no_date' (no date under the news load's strict parsing) and 'no_text' (title and
+    abstract both NULL or blank).
+    """
+    fails = (parse_iso_date("publish_time").isNull(), is_blank("title") & is_blank("abstract"))
+    return articles.withColumn("reasons", _reasons(list(zip(ARTICLE_RULES, fails))))
+
+
+def _split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return checked.where(F.size("reasons") > 0), checked.where(F.size("reasons") == 0).drop("reasons")
+
+
+def quarantine_arrivals(arrivals: DataFrame, port_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw arrivals into (failing rows with ``reasons``, passing rows); see :func:`checked_arrivals`."""
+    return _split(checked_arrivals(arrivals, port_codes))
 
 
 def quarantine_articles(articles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw article rows into (failing rows with ``reasons``, passing rows).
+    """Split raw article rows into (failing rows with ``reasons``, passing rows); see :func:`checked_articles`."""
+    return _split(checked_articles(articles))
 
-    Rules in order: 'no_date' (no date under the news load's strict parsing) and
-    'no_text' (title and abstract both NULL or blank).
+
+def quarantine_summary(arrivals: DataFrame, port_codes: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per source, rule and filing month: raw rows (``records``) and those failing the rule.
+
+    All rules are counted in one pass over each source, and a rule that no row of a month
+    fails has a row with 0. A row counts under every rule it fails. Articles have no filing
+    month, so their rules have one row each.
     """
-    with_reasons = articles.withColumn(
-        "reasons",
-        _reasons([
-            ("no_date", parse_iso_date("publish_time").isNull()),
-            ("no_text", is_blank("title") & is_blank("abstract")),
-        ]),
+    def per_rule(source: str, groups: DataFrame, rules: Sequence[str]) -> DataFrame:
+        months = ["filing_year", "filing_month", "records"]
+        counts = groups.unpivot(months, list(rules), "rule", "quarantined")
+        return counts.select(F.lit(source).alias("source"), "rule", *months, "quarantined")
+
+    def counted(rules: Sequence[str]) -> list[Column]:
+        return [_rows().alias("records"), *[F.count_if(F.array_contains("reasons", r)).alias(r) for r in rules]]
+
+    filed = checked_arrivals(arrivals.select("arrdate", "depdate", "i94port", "i94yr", "i94mon"), port_codes)
+    by_month = filed.groupBy(
+        double_to_int("i94yr").alias("filing_year"), double_to_int("i94mon").alias("filing_month")
+    ).agg(*counted(ARRIVAL_RULES))
+    no_month = F.lit(None).cast("int")
+    together = checked_articles(articles).agg(*counted(ARTICLE_RULES)).select(
+        no_month.alias("filing_year"), no_month.alias("filing_month"), "*"
     )
-    bad = with_reasons.where(F.size("reasons") > 0)
-    good = with_reasons.where(F.size("reasons") == 0).drop("reasons")
-    return bad, good
+    return per_rule("arrivals", by_month, ARRIVAL_RULES).unionByName(per_rule("articles", together, ARTICLE_RULES))
 
 
 # Reference SQL (DuckDB) over the raw tables as views.
@@ -154,3 +184,22 @@ WITH r AS (
   FROM article_metadata)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH a AS ({QUARANTINE_BAD_ARRIVALS_SQL}), n AS ({QUARANTINE_BAD_ARTICLES_SQL}),
+months AS (
+  SELECT TRY_CAST(CASE WHEN NOT isnan(i94yr) THEN trunc(i94yr) END AS INTEGER) AS filing_year,
+         TRY_CAST(CASE WHEN NOT isnan(i94mon) THEN trunc(i94mon) END AS INTEGER) AS filing_month, count(*) AS records
+  FROM arrival_records GROUP BY ALL),
+failed AS (
+  SELECT TRY_CAST(CASE WHEN NOT isnan(i94yr) THEN trunc(i94yr) END AS INTEGER) AS y,
+         TRY_CAST(CASE WHEN NOT isnan(i94mon) THEN trunc(i94mon) END AS INTEGER) AS m, unnest(reasons) AS rule FROM a)
+SELECT 'arrivals' AS source, r.rule, filing_year, filing_month, records,
+       (SELECT count(*) FROM failed f WHERE f.rule = r.rule AND f.y IS NOT DISTINCT FROM filing_year
+                                        AND f.m IS NOT DISTINCT FROM filing_month) AS quarantined
+FROM months, (SELECT unnest(['no_arrival', 'departs_before_arrival', 'unknown_port']) AS rule) r
+UNION ALL
+SELECT 'articles', r.rule, NULL, NULL, (SELECT count(*) FROM article_metadata),
+       (SELECT count(*) FROM n WHERE list_contains(n.reasons, r.rule))
+FROM (SELECT unnest(['no_date', 'no_text']) AS rule) r
+"""
