@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import functools
+import json
 import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -30,6 +32,14 @@ _OTHER_SPACE = re.compile(r"[^\S ] ")
 _AFTER_WORDS = re.compile(r"(?<=\S)(?= +[^ ])")
 
 
+def _flat(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64)
+
+
+def _lengths(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(map(len, lists), np.int64, len(lists))
+
+
 class AlignedWords(dict):
     """How the tokens of both tokenizers lie against each other, once for each distinct word.
 
@@ -43,9 +53,14 @@ class AlignedWords(dict):
         # The tokenizer's own copy: special tokens' strings in a text are ordinary text here.
         self.a, self.b = Tokenizer.from_str(load(definition).to_str()), processor(model)
         self.a.encode_special_tokens = True
-        self.characters = dict(enumerate(byte_characters()))
-        characters = {c: b for b, c in self.characters.items()}
-        self.a_bytes = {i: bytes(map(characters.__getitem__, token)) for token, i in self.a.get_vocab(False).items()}
+        characters = {c: b for b, c in enumerate(byte_characters())}
+        as_bytes = lambda token: bytes(map(characters.__getitem__, token))
+        self.a_bytes = {i: as_bytes(token) for token, i in self.a.get_vocab(False).items()}
+        # The same merges in the same order, for a library that joins the tokens of many words in one call.
+        merges = json.loads(definition)["model"]["merges"]
+        tokens = dict.fromkeys([*characters, *("".join(pair.split() if isinstance(pair, str) else pair) for pair in merges)])
+        self.merged = tiktoken.Encoding("merges", pat_str=" [^ ]+", mergeable_ranks={as_bytes(t): i for i, t in enumerate(tokens)}, special_tokens={})
+        self.a_ids = np.array([self.a.token_to_id(t) for t in tokens])
         ids = range(self.b.get_piece_size())
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, map(self.b.id_to_piece, ids))]
         self.sizes = np.zeros((2, max(max(self.a_bytes) + 1, len(ids))), np.int64)
@@ -56,10 +71,11 @@ class AlignedWords(dict):
         self.name_sizes = np.array(list(map(len, self.names)))
         self.limit, self.aside = limit, {}
 
-    def _align(self, a: list[list[int]], b: list[list[int]]) -> Iterator[tuple[int, int, str, bytes]]:
-        """The values of words, given their ids; A and B must cover the same bytes."""
-        counts = np.array([list(map(len, a)), list(map(len, b))]).T
-        ids = np.fromiter(chain(chain.from_iterable(a), chain.from_iterable(b)), np.int64)
+    def _align(self, ids: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, str, bytes]]:
+        """The values of words, given all ids A, then all ids B, and how many of each a word has.
+
+        A and B must cover the same bytes.
+        """
         side = np.repeat([0, 1], counts.sum(0))
         sizes = self.sizes[side, ids]
         ends = np.cumsum(sizes)
@@ -83,16 +99,20 @@ class AlignedWords(dict):
         for k, (n_a, n_b) in enumerate(counts.tolist()):
             yield n_a, n_b, text[stops[k] : stops[k + 1]], links[8 * linked[k] : 8 * linked[k + 1]]
 
-    def _encode_a(self, words: list[str]) -> list[list[int]]:
-        """Ids of A. A space and letters are never split, so they go straight to the model."""
-        ids, model = [], self.a.model
-        for word in words:
-            if _LETTERS.fullmatch(word):
-                text = word.encode().decode("latin-1").translate(self.characters)
-                ids.append([token.id for token in model.tokenize(text)])
-            else:
-                ids.append(self.a.encode(word, add_special_tokens=False).ids)
-        return ids
+    def _encode_a(self, letters: list[str], others: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids A of all words, and how many each has. A never splits a space and ``letters``."""
+        ids = self.a_ids[self.merged.encode_ordinary("".join(letters))].astype(np.int64)
+        word_ends = np.cumsum([len(word.encode()) for word in letters])
+        counts = np.diff(np.searchsorted(np.cumsum(self.sizes[0, ids]), word_ends, "right"), prepend=0)
+        rest = [self.a.encode(word, add_special_tokens=False).ids for word in others]
+        return np.r_[ids, _flat(rest)], np.r_[counts, _lengths(rest)]
+
+    def _encode_b(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids B of all words, and how many each has."""
+        # A letter before the word keeps the library from putting a space there; its token goes.
+        found = self.b.encode([f"a{word}" for word in words], num_threads=1)
+        counts = _lengths(found)
+        return np.delete(_flat(found), np.cumsum(counts) - counts), counts - 1
 
     def learn(self, words: set[str]) -> None:
         """Take up all of ``words``; they stay at least until the next call."""
@@ -102,19 +122,23 @@ class AlignedWords(dict):
         new = words.difference(self)
         for word in new.intersection(self.aside):
             self[word] = self.aside[word]
-        new = list(new.difference(self))
+        new.difference_update(self)
         if not new:
             return
-        a = self._encode_a(new)
-        # A letter before the word keeps the library from putting a space there; its token goes.
-        b = [ids[1:] for ids in self.b.encode([f"a{word}" for word in new], num_threads=1)]
-        covered = lambda table, ids: b"".join(map(table.__getitem__, ids))
-        if not covered(self.a_bytes, chain.from_iterable(a)) == "".join(new).encode() == covered(self.b_bytes, chain.from_iterable(b)):
+        letters = list(filter(_LETTERS.fullmatch, new))
+        others = list(new.difference(letters))
+        new = letters + others
+        (a, n_a), (b, n_b) = self._encode_a(letters, others), self._encode_b(new)
+        covered = lambda table, ids: b"".join(map(table.__getitem__, ids.tolist()))
+        whole = "".join(new).encode()
+        if not covered(self.a_bytes, a) == whole == covered(self.b_bytes, b):
             self.update(dict.fromkeys(new))
-            right = [(w, x, y) for w, x, y in zip(new, a, b) if covered(self.a_bytes, x) == w.encode() == covered(self.b_bytes, y)]
-            new, a, b = zip(*right) if right else ([], [], [])
+            parts = zip(new, np.split(a, np.cumsum(n_a)), np.split(b, np.cumsum(n_b)))
+            right = np.array([covered(self.a_bytes, x) == word.encode() == covered(self.b_bytes, y) for word, x, y in parts])
+            new = [word for word, fits in zip(new, right) if fits]
+            a, b, n_a, n_b = a[np.repeat(right, n_a)], b[np.repeat(right, n_b)], n_a[right], n_b[right]
         if new:
-            self.update(zip(new, self._align(a, b)))
+            self.update(zip(new, self._align(np.r_[a, b], np.c_[n_a, n_b])))
 
 
 @functools.lru_cache(maxsize=1)
