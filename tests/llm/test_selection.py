@@ -58,6 +58,11 @@ def test_mix_meets_water_filling_targets(spark):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() >= sum(r.repeats for r in found)
     assert mix_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+    # Columns may be called like those of the mix.
+    clashing = docs.withColumns({c: F.lit(c) for c in ("size", "target", "part", "taken", "source_size", "repeats")})
+    again = mixed_documents(clashing)
+    assert again.columns == clashing.columns and again.where("size != 'size' OR target != 'target'").isEmpty()
+    assert again.select(docs.columns).exceptAll(mixed).isEmpty() and again.count() == mixed.count()
 
 
 def test_search_finds_the_highest_inner_products(spark):

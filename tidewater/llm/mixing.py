@@ -131,10 +131,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     Only whole documents are returned: a document taken in part appears once more if at
     least half of its words were to be taken, so a source's words differ from its target
-    by half a document at most. Takes the options of :func:`mix_documents`.
+    by half a document at most. Takes the options of :func:`mix_documents`. The columns of
+    ``docs`` may have any names.
     """
-    columns = docs.columns
-    mix = mix_documents(docs, keep=[c for c in columns if c not in ("doc_id", "source")], **options)
+    whole = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_document"))
+    mix = mix_documents(whole, keep=["_document"], **options)
     copies = F.col("repeats") + F.when((F.col("part") > 0) & (F.col("part") * 2 >= F.col("size")), 1).otherwise(0)
     times = F.sequence(F.lit(1).cast("bigint"), copies)
-    return mix.where(copies > 0).withColumn("_copy", F.explode(times)).select(*columns)
+    return mix.where(copies > 0).withColumn("_copy", F.explode(times)).select("_document.*")
