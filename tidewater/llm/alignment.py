@@ -48,7 +48,7 @@ class AlignedWords(dict):
     a time. Words not seen lately go at twice ``limit`` words.
     """
 
-    def __init__(self, definition: str, model: bytes, limit: int = 80_000):
+    def __init__(self, definition: str, model: bytes, limit: int = 50_000):
         super().__init__()
         # The tokenizer's own copy: special tokens' strings in a text are ordinary text here.
         self.a, self.b = Tokenizer.from_str(load(definition).to_str()), processor(model)
