@@ -32,6 +32,7 @@ from tidewater.plans.dimensions import (
     TRAVELLER_DIMENSION_SQL,
 )
 from tidewater.operators.joins import checked_join, fits_broadcast
+from tidewater.session import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -213,7 +214,9 @@ def arrival_news_preview(
         known = arrivals_with_travellers(arrivals, traveller)
         return known.join(news, F.col("imm_arrival_date") == F.col("news_publish_time")).select(*columns).limit(n)
 
-    few = shown(candidates.limit(20 * n))
+    # Kept as found: another run of the limits could pick other rows.
+    checkpoint_dir(arrival.sparkSession)
+    few = shown(candidates.limit(20 * n)).checkpoint()
     return few if few.count() == n else shown(candidates)
 
 
