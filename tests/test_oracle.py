@@ -10,7 +10,7 @@ from tidewater.plans import fact as fact_plans
 from tidewater.plans import fact_reports as fr
 from tidewater.plans import news_reports as nr
 from tidewater.plans import raw_checks as rc
-from tidewater.plans import news_terms, releases, spread, traveller_records, visitors
+from tidewater.plans import load_audit, news_terms, releases, spread, traveller_records, visitors
 from tidewater.sources import labels
 
 CASES = [
@@ -59,6 +59,7 @@ CASES = [
     ("broadcast_latest_news", jobs.broadcast_latest_news, visitors.BROADCAST_LATEST_NEWS_SQL),
     ("travellers_present_by_state", jobs.travellers_present_by_state, visitors.TRAVELLERS_PRESENT_BY_STATE_SQL),
     ("news_abstract_terms", jobs.news_abstract_terms, news_terms.NEWS_ABSTRACT_TERMS_SQL),
+    ("load_audit", jobs.load_audit, load_audit.LOAD_AUDIT_SQL),
     ("quarantine_summary", jobs.quarantine_summary, rc.QUARANTINE_SUMMARY_SQL),
     ("onward_travel_alerts", jobs.onward_travel_alerts, spread.ONWARD_TRAVEL_ALERTS_SQL),
     ("state_spread_features", jobs.state_spread_features, spread.STATE_SPREAD_FEATURES_SQL),

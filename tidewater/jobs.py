@@ -22,6 +22,7 @@ from tidewater.plans import dimensions as dims
 from tidewater.plans import fact as fact_plans
 from tidewater.plans import fact_reports as fr
 from tidewater.plans import lake as lake_plans
+from tidewater.plans import load_audit as audit
 from tidewater.plans import news_reports as nr
 from tidewater.plans import quality
 from tidewater.plans import raw_checks as rc
@@ -123,6 +124,13 @@ def build_star_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_lake(spark, raw_inputs(spark, source_dir), lake_root(spark, source_dir))
 
 
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the lake's dimensions and account for every raw row; raises if a table doesn't add up."""
+    given, root = raw_inputs(spark, source_dir), lake_root(spark, source_dir)
+    build_lake(spark, given, root, tables=schemas.DIMENSIONS, report=False)
+    return audit.load_audit(spark, given, root)
+
+
 def resume_star_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finish whatever an interrupted build left undone under the lake root."""
     return resume_build(spark, raw_inputs(spark, source_dir), lake_root(spark, source_dir))
