@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tidewater import jobs, schemas
 from tidewater.plans import quality
-from tidewater.plans.fact import notification_fact
-from tidewater.plans.lake import RawInputs, build_lake, resume_build
+from tidewater.plans.fact import notification_fact, notification_rows
+from tidewater.plans.lake import (
+    FACT_INPUTS, RawInputs, build_lake, fact_from_lake, recorded_counts, resume_build, verified_counts,
+)
 from tidewater.sources import raw
 from tidewater.plans.incremental import load_month
 from tidewater.plans.releases import upsert_news_table
@@ -140,6 +142,41 @@ def test_salted_fallback_gives_the_same_fact(spark, tiny):
         spark.conf.unset("spark.tidewater.broadcast.maxBytes")
 
 
+def test_fact_is_written_where_it_is_made(spark, tiny, scratch):
+    """No exchange above the fan-out, several tasks for a day, and the same rows as without dealing."""
+    root = jobs.lake(spark, tiny, *FACT_INPUTS)
+    rows = fact_from_lake(spark, root, write_tasks=6)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan[plan.index("Join"):] and "Repartition" not in plan[:plan.index("Join")]
+    write_table(rows, scratch, schemas.NOTIFICATION, laid_out=True)
+    back = read_table(spark, scratch, schemas.NOTIFICATION)
+    files = back.select("news_publish_time", F.input_file_name().alias("file")).distinct().groupBy("news_publish_time").agg(F.count("*").alias("n")).collect()
+    assert files and sum(r.n for r in files) >= 6 and max(r.n for r in files) > 1
+    assert normalized(tuple(r) for r in back.collect()) == normalized(tuple(r) for r in fact_from_lake(spark, root).collect())
+    # With few rows to a task more tasks write, whatever number was asked for.
+    inputs = [read_table(spark, root, s) for s in FACT_INPUTS]
+    assert notification_rows(*inputs, write_tasks=1, rows_per_task=max(1, back.count() // 10)).rdd.getNumPartitions() >= 10
+
+
+def test_no_matching_arrivals_give_an_empty_fact(spark):
+    empty = [spark.createDataFrame([], s.schema) for s in FACT_INPUTS]
+    assert notification_rows(*empty, write_tasks=4).count() == 0
+
+
+def test_lost_rows_of_a_written_table_are_noticed(spark, scratch):
+    day = datetime.date(2016, 4, 1)
+    write_table(_articles(spark, _article("a", None), _article("b", day), _article("c", day)), scratch, schemas.NEWS)
+    assert recorded_counts(spark, scratch, [schemas.NEWS]) == {"news_article_data": 3}
+    assert verified_counts(spark, scratch, [schemas.NEWS]).first().row_count == 3
+    folder = manifest(spark, scratch, schemas.NEWS).folders[0].name
+    path = f"{table_path(scratch, schemas.NEWS)}/{folder}/news_publish_time=2016-04-01"
+    os.rename(path, f"{scratch}/lost")
+    with pytest.raises(RuntimeError, match="3 written, 1 found"):
+        verified_counts(spark, scratch, [schemas.NEWS])
+    upsert_news_table(spark, scratch, _articles(spark, _article("d", day)))
+    assert recorded_counts(spark, scratch, [schemas.NEWS]) == {"news_article_data": None}
+
+
 def _article(key, day, title="t"):
     return (key, "s", title, "l", None, day, "x", "u")
 

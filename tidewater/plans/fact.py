@@ -12,12 +12,15 @@ fan-out cheap:
 * the two fan-out joins (port -> demographic rows, day -> articles) are broadcast
   after a size check, so the multiplied rows are produced where the arrival rows
   already are and are never shuffled; beyond the bound they fall back to salted
-  shuffle joins, since a day or a port can hold a large share of all arrivals.
+  shuffle joins, since a day or a port can hold a large share of all arrivals;
+* for a write, the arrivals are dealt to the writing tasks before the fan-out, by the rows
+  that each day will produce, so the multiplied rows are written where they are made.
 """
 
 from __future__ import annotations
 
 import datetime
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -100,6 +103,31 @@ def window_articles(news: DataFrame, flt: FactFilter = FactFilter()) -> DataFram
     return rows
 
 
+def _dealt_to_writers(
+    arrivals: DataFrame, candidates: DataFrame, articles: DataFrame, places: DataFrame, tasks: int, rows_per_task: int
+) -> DataFrame:
+    """``arrivals`` dealt to tasks by the rows they will produce, each task with arrivals of one day.
+
+    A day gets tasks in proportion to arrivals x articles x demographic rows, counted on the
+    filtered arrival rows (``candidates``) before anything is multiplied: ``tasks`` in all,
+    or more where these would get over ``rows_per_task`` rows each.
+    """
+    per_day = articles.groupBy(F.col("news_publish_time").alias("imm_arrival_date")).agg(F.count("*").alias("_articles"))
+    per_port = places.groupBy(F.col("code_of_imm_destination_city").alias("imm_port")).agg(F.count("*").alias("_places"))
+    counted = candidates.groupBy("imm_arrival_date", "imm_port").agg(F.count("*").alias("_arrivals"))
+    output = F.sum(F.col("_arrivals") * F.col("_articles") * F.col("_places"))
+    # One row for each day of the window at most.
+    days = counted.join(per_day, "imm_arrival_date").join(per_port, "imm_port").groupBy("imm_arrival_date").agg(output).collect()
+    total = sum(rows for _, rows in days)
+    writers = max(tasks, math.ceil(total / rows_per_task))
+    task, first = F.lit(0), 0
+    for day, rows in sorted(days):
+        share = math.ceil(writers * rows / total)
+        dealt = F.pmod(F.xxhash64("imm_main_cic_id"), F.lit(share)).cast("int") + first
+        task, first = F.when(F.col("imm_arrival_date") == F.lit(day), dealt).otherwise(task), first + share
+    return arrivals.repartitionById(max(1, first), task)
+
+
 def notification_rows(
     arrival: DataFrame,
     traveller: DataFrame,
@@ -107,8 +135,14 @@ def notification_rows(
     demographics: DataFrame,
     port: DataFrame,
     flt: FactFilter = FactFilter(),
+    write_tasks: int | None = None,
+    rows_per_task: int = 1_000_000,
 ) -> DataFrame:
-    """All 34 columns of every qualifying (arrival, traveller, article, demographic, port)."""
+    """All 34 columns of every qualifying (arrival, traveller, article, demographic, port).
+
+    With ``write_tasks`` the rows come from at least that many tasks of about equal size, and
+    at most about ``rows_per_task`` rows each, ready to be written without another shuffle.
+    """
     a = arrival.where(
         F.col("imm_arrival_date").between(F.lit(flt.date_from), F.lit(flt.date_to))
         & F.col("imm_port").isNotNull()
@@ -132,6 +166,9 @@ def notification_rows(
         a = a.join(F.broadcast(ports), a["imm_port"] == ports["_port"], "left_semi")
 
     ap = arrivals_with_travellers(a, traveller)
+    # A salted join, which replaces a broadcast that is too big, spreads its rows itself.
+    if write_tasks and places_fit and articles_fit:
+        ap = _dealt_to_writers(ap, a, articles, places, write_tasks, rows_per_task)
     with_places = checked_join(
         ap, places, [("imm_port", "code_of_imm_destination_city")], small_fits=places_fit
     )

@@ -24,6 +24,7 @@ from tidewater.plans import dimensions as dims
 from tidewater.plans.fact import FactFilter, notification_rows
 from tidewater.sources.labels import label_entries
 from tidewater.sources.lake import input_version, manifest, publication, read_partitions, read_table, write_table
+from tidewater.session import shuffle_partitions
 
 # Dimensions the fact reads.
 FACT_INPUTS = (schemas.ARRIVAL, schemas.TRAVELLER, schemas.NEWS, schemas.DEMOGRAPHICS, schemas.PORT)
@@ -73,9 +74,13 @@ def fact_days(flt: FactFilter = FactFilter()) -> list[datetime.date]:
     return [flt.date_from + datetime.timedelta(days=i) for i in range((flt.date_to - flt.date_from).days + 1)]
 
 
-def fact_from_lake(spark: SparkSession, root: str, flt: FactFilter = FactFilter()) -> DataFrame:
+def fact_from_lake(
+    spark: SparkSession, root: str, flt: FactFilter = FactFilter(), write_tasks: int | None = None
+) -> DataFrame:
     """The notification fact computed from the dimensions as stored under ``root``.
 
+    ``write_tasks``: as for :func:`~tidewater.plans.fact.notification_rows`.
+
     Only the publication-day partitions of the fact's window are opened in the news
     table; the month filter prunes the arrival table's partitions.
     """
@@ -86,6 +91,7 @@ def fact_from_lake(spark: SparkSession, root: str, flt: FactFilter = FactFilter(
         read_table(spark, root, schemas.DEMOGRAPHICS),
         read_table(spark, root, schemas.PORT),
         flt,
+        write_tasks,
     )
 
 
@@ -99,6 +105,25 @@ def row_counts(spark: SparkSession, root: str, specs=schemas.ALL_TABLES) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
+def recorded_counts(spark: SparkSession, root: str, specs=schemas.ALL_TABLES) -> dict[str, int | None]:
+    """Rows of each table as counted while it was written; no table is opened.
+
+    None for a table that is missing or that changes were merged into since its last full write.
+    """
+    tables = {spec.name: manifest(spark, root, spec) for spec in specs}
+    return {name: table and table.rows for name, table in tables.items()}
+
+
+def verified_counts(spark: SparkSession, root: str, specs=schemas.ALL_TABLES) -> DataFrame:
+    """:func:`row_counts`; raises when a table gives back another number of rows than were written."""
+    written = recorded_counts(spark, root, specs)
+    found = [tuple(row) for row in row_counts(spark, root, specs).collect()]
+    wrong = [f"{name}: {written[name]} written, {n} found" for name, n in found if written[name] not in (None, n)]
+    if wrong:
+        raise RuntimeError(f"tables under {root} don't hold the rows written to them: {'; '.join(wrong)}")
+    return spark.createDataFrame(found, ROW_COUNT_SCHEMA)
+
+
 def _is_current(spark: SparkSession, root: str, spec: schemas.TableSpec, source: str | None) -> bool:
     """Whether the table is complete and was built from ``source``.
 
@@ -124,7 +149,8 @@ def fact_is_current(spark: SparkSession, root: str) -> bool:
 def write_fact(spark: SparkSession, root: str, folder: str | None = None) -> None:
     """Build the notification fact from the stored dimensions and write it."""
     source = fact_source(spark, root)
-    write_table(fact_from_lake(spark, root), root, schemas.NOTIFICATION, source=source, source_folder=folder)
+    rows = fact_from_lake(spark, root, write_tasks=shuffle_partitions(spark))
+    write_table(rows, root, schemas.NOTIFICATION, source=source, source_folder=folder, laid_out=True)
 
 
 def lake_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +168,8 @@ def build_lake(
     tables: Sequence[schemas.TableSpec] = schemas.ALL_TABLES,
     report: bool = True,
 ) -> DataFrame | None:
-    """Write ``tables`` under ``root``, by default all ten; return their row counts.
+    """Write ``tables`` under ``root``, by default all ten; return their row counts as read back,
+    which are compared with the rows counted during the writes.
 
     The fact brings the dimensions it reads with it. With ``resume``, complete tables
     that were built from the same files are kept, and the fact is kept if the dimensions
@@ -179,7 +206,7 @@ def build_lake(
             entries.unpersist()
     if with_fact and not (resume and fact_is_current(spark, root)):
         write_fact(spark, root, raw.folder)
-    return row_counts(spark, root, tables) if report else None
+    return verified_counts(spark, root, tables) if report else None
 
 
 def resume_build(spark: SparkSession, raw: RawInputs, root: str) -> DataFrame:

@@ -12,6 +12,9 @@ changes since the table's last full write are joined into one folder; the rest o
 stays as it is. Folders that a table no longer uses stay on disk; remove them, by age, once
 no job can still be reading them.
 
+A full write counts its rows as they pass and keeps the count in the manifest, so that a
+reader can tell whether it finds all of them.
+
 Reads always use the declared schema and put partition columns back at their declared
 positions, so NULL-valued partitions and empty tables read back correctly.
 """
@@ -28,7 +31,7 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import TableSpec
@@ -75,13 +78,15 @@ class Manifest:
     """What a published table consists of, oldest folder first, and what it was built from.
 
     ``source`` is the version of its inputs, ``source_folder`` where the last write's inputs
-    lie, and ``merged`` tells that changes were merged in since it was built.
+    lie, and ``merged`` tells that changes were merged in since it was built. ``rows`` is the
+    number of rows counted while the table was written, None where later writes replaced some.
     """
 
     folders: list[Folder]
     source: str | None = None
     source_folder: str | None = None
     merged: bool = False
+    rows: int | None = None
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -211,23 +216,38 @@ def laid_out_for_write(df: DataFrame, spec: TableSpec, write_tasks: int | None =
 
 
 def _write_parquet(
-    df: DataFrame, path: str, spec: TableSpec, max_records_per_file: int | None = None, write_tasks: int | None = None
-) -> None:
-    """Write ``df`` to the new folder ``path``, laid out and partitioned as ``spec`` says."""
+    df: DataFrame,
+    path: str,
+    spec: TableSpec,
+    max_records_per_file: int | None = None,
+    write_tasks: int | None = None,
+    laid_out: bool = False,
+) -> int:
+    """Write ``df`` to the new folder ``path``, laid out and partitioned as ``spec`` says; return its rows.
+
+    With ``laid_out`` rows are written by the tasks that make them, without a shuffle.
+    """
     # Task output is moved into place at task commit (committer v2): safe here because
     # the folder is published only after the whole job has succeeded.
-    data = laid_out_for_write(df, spec, write_tasks)
-    writer = data.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    data = df.select(*spec.columns) if laid_out else laid_out_for_write(df, spec, write_tasks)
+    # Counted in the writing tasks, where Spark takes each partition's metrics once, retries or not.
+    written = Observation()
+    writer = data.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     writer.parquet(path)
+    return written.get["rows"]
 
 
-def write_plain_table(df: DataFrame, root: str, spec: TableSpec, write_tasks: int | None = None) -> str:
+def write_plain_table(
+    df: DataFrame, root: str, spec: TableSpec, write_tasks: int | None = None, laid_out: bool = False
+) -> str:
     """Write ``df`` as one plain Parquet folder that any reader opens by its path; return the path.
 
+    ``laid_out``: as for :func:`write_table`.
+
     The folder is completed under a hidden name beside its place and then renamed. A former
     table at that path is kept under a hidden name too. A stop between the two renames leaves
     the path empty until the next write; no reader ever finds a part of a table there.
@@ -238,7 +258,7 @@ def write_plain_table(df: DataFrame, root: str, spec: TableSpec, write_tasks: in
     fs, target, jvm = _jvm_fs(spark, path)
     place = jvm.org.apache.hadoop.fs.Path
     written = place(hidden("new"))
-    _write_parquet(df, hidden("new"), spec, write_tasks=write_tasks)
+    _write_parquet(df, hidden("new"), spec, write_tasks=write_tasks, laid_out=laid_out)
     if all(entry.getPath().getName().startswith("_") for entry in fs.listStatus(written)):
         # Without a partition there is no file to tell the columns, so one empty file does.
         spark.createDataFrame([], spec.schema).coalesce(1).write.mode("append").parquet(hidden("new"))
@@ -249,13 +269,10 @@ def write_plain_table(df: DataFrame, root: str, spec: TableSpec, write_tasks: in
     return path
 
 
-def _write_folder(
-    df: DataFrame, root: str, spec: TableSpec, max_records_per_file: int | None, write_tasks: int | None
-) -> Folder:
-    """Write ``df`` to a new version folder of the table, not yet published."""
+def _write_folder(df: DataFrame, root: str, spec: TableSpec, **options) -> tuple[Folder, int]:
+    """Write ``df`` to a new version folder of the table, not yet published; also return its rows."""
     folder = Folder(f"v-{uuid.uuid4().hex}")
-    _write_parquet(df, f"{table_path(root, spec)}/{folder.name}", spec, max_records_per_file, write_tasks)
-    return folder
+    return folder, _write_parquet(df, f"{table_path(root, spec)}/{folder.name}", spec, **options)
 
 
 def write_table(
@@ -266,15 +283,19 @@ def write_table(
     write_tasks: int | None = None,
     source: str | None = None,
     source_folder: str | None = None,
+    laid_out: bool = False,
 ) -> None:
     """Replace table ``spec`` under ``root`` with ``df``.
 
     Rows are laid out by :func:`laid_out_for_write`, or spread evenly over
-    ``write_tasks`` tasks. ``source`` and ``source_folder`` describe the inputs and are
+    ``write_tasks`` tasks. With ``laid_out`` they are written by the tasks that make them:
+    for rows that the plan has already spread well. ``source`` and ``source_folder`` describe the inputs and are
     kept in the manifest.
     """
-    folder = _write_folder(df, root, spec, max_records_per_file, write_tasks)
-    _publish(df.sparkSession, root, spec, Manifest([folder], source, source_folder))
+    folder, rows = _write_folder(
+        df, root, spec, max_records_per_file=max_records_per_file, write_tasks=write_tasks, laid_out=laid_out
+    )
+    _publish(df.sparkSession, root, spec, Manifest([folder], source, source_folder, rows=rows))
 
 
 def replace_partitions(
@@ -301,8 +322,10 @@ def replace_partitions(
     if len(older) >= MAX_FOLDERS:
         changed = [_open(spark, root, spec, f, [f"{table_path(root, spec)}/{f.name}"]) for f in older[1:]]
         data, older = reduce(DataFrame.unionByName, changed, data), older[:1]
-    folder = _write_folder(data, root, spec, None, None)
-    _publish(spark, root, spec, Manifest([*older, folder], source or table.source, source_folder or table.source_folder, True))
+    folder, rows = _write_folder(data, root, spec)
+    _publish(spark, root, spec, Manifest(
+        [*older, folder], source or table.source, source_folder or table.source_folder, True, None if older else rows
+    ))
 
 
 def _require(spark: SparkSession, root: str, spec: TableSpec) -> Manifest:
