@@ -1,6 +1,7 @@
 """Shards, mixes, vector search and classifiers on small made-up rows."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from rows import SCHEMA, documents, prose
 from tidewater.llm.labelled import remainder
 from tidewater.llm.mixing import mix_documents, mixed_documents
 from tidewater.llm.quality import fit_quality, score_quality
-from tidewater.llm.sharding import balanced_shards
+from tidewater.llm.sharding import balanced_shards, cut_links
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
 from tidewater.llm.vector_search import top_inner_products
 
@@ -25,6 +26,10 @@ def test_shards_are_even_and_keep_equal_rows_together(spark):
     assert len(found) == 1200 and set(slots) == set(range(7))
     assert all(sorted(s) == list(range(len(s))) and len(s) in (171, 172) for s in slots.values())
     assert len(homes["hot"]) <= 6 and sum(len(h) > 1 for g, h in homes.items() if g not in ("hot", None)) <= 20
+    pairs = [(a.shard, b.shard) for a, b in combinations(found, 2) if a.link is not None and a.link == b.link]
+    placed = spark.createDataFrame([(r.link, r.shard) for r in found], "link string, shard int")
+    report = cut_links(placed, ["link"]).first()
+    assert (report.pairs, report.cut) == (len(pairs), sum(a != b for a, b in pairs))
     few = balanced_shards(spark.createDataFrame(rows[:3], "id int, link string"), "id", ["link"], 7)
     assert sorted(r.slot for r in few.collect()) == [0, 0, 0]
     assert balanced_shards(spark.createDataFrame([], "id int, link string"), "id", ["link"], 7).count() == 0

@@ -5,8 +5,8 @@ its row's hash, and a few rounds of joins move rows towards the shard where most
 their neighbours are. A round admits only as many moves into a shard as its quota of
 rows allows: when more want in, a share of the groups is admitted, whole groups at a
 time, and groups too large for that row by row. A shard that is full keeps its rows and
-takes no more, so that a group too large for one shard fills the next. The rounds end early
-when nothing wants to move.
+takes no more, so that a group too large for one shard fills the next. The rounds go on while
+ever fewer rows want to move. :func:`cut_links` tells how many links the result cuts.
 
 Afterwards the rows are numbered in the order (shard, link value, id) and the numbering
 is cut into equal runs. Counts then differ by one row at most, and only rows at the edge
@@ -17,8 +17,9 @@ spread over as few shards as its place in that order allows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import stored
@@ -44,12 +45,13 @@ def balanced_shards(
     id_column: str,
     link_columns: Sequence[str],
     shards: int,
-    rounds: int = 10,
+    patience: int = 3,
     slack: float = 0.25,
 ) -> DataFrame:
     """``rows`` with ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard).
 
-    rounds: most rounds of moves. slack: how far above an even share of the rows a shard
+    patience: the rounds end after so many in a row without a new lowest number of rows that
+    want to move. slack: how far above an even share of the rows a shard
     may grow during the rounds; the final counts differ by one at most, whatever it is.
 
     NULL link values link nothing. Rows that repeat an id are placed one by one. With
@@ -61,7 +63,8 @@ def balanced_shards(
     state = stored(rows.withColumn("_shard", start.cast("int")), "shards")
     total = state.count()
     quota = (1 + slack) * total / shards
-    for turn in range(rounds if total else 0):
+    fewest, idle, turn = total + 1, 0, 0
+    while total:
         load = dict(state.groupBy("_shard").count().collect())
         load = [load.get(s, 0) for s in range(shards)]
         is_open = F.col("_shard").isin([s for s in range(shards) if load[s] < 0.98 * quota])
@@ -92,7 +95,9 @@ def balanced_shards(
         )
         counts = wish.groupBy("_shard", "_to").agg(F.count(F.lit(1)).alias("n")).collect()
         moves = {(r["_shard"], r["_to"]): r["n"] for r in counts if r["_shard"] != r["_to"]}
-        if not moves:
+        wanting = sum(moves.values())
+        fewest, idle = min(fewest, wanting), 0 if wanting < fewest else idle + 1
+        if not moves or idle == patience:
             break
         share = F.element_at(F.array(*[F.lit(x) for x in _admitted(moves, load, quota)]), F.col("_to") + 1)
         # A group of over a tenth of a shard is admitted row by row, others as a whole.
@@ -101,6 +106,7 @@ def balanced_shards(
         )
         admitted = F.pmod(unit, F.lit(1_000_000)) < share * 1_000_000
         state = wish.withColumn("_shard", F.when(admitted, F.col("_to")).otherwise(F.col("_shard"))).drop("_to", "_all")
+        turn += 1
     numbered = sequential_id(state, ["_shard", *link_columns, id_column], "_number")
     # Shard s holds the numbers from ceil(s * total / shards) on.
     return (
@@ -109,3 +115,22 @@ def balanced_shards(
         .withColumn("slot", F.expr(f"_number - (shard * {total}L + {shards - 1}L) div {shards}L"))
         .drop("_number", "_shard")
     )
+
+
+def cut_links(placed: DataFrame, link_columns: Sequence[str]) -> DataFrame:
+    """Per link column the pairs of rows that agree in it, and how many of them are cut: link, pairs, cut.
+
+    ``placed`` has a ``shard`` for each row. Pairs are counted from the sizes of groups, never listed.
+    """
+
+    def pairs(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows.cast("decimal(19,0)") * (rows - 1).cast("decimal(19,0)") / 2), F.lit(0)).cast("decimal(38,0)")
+
+    def counted(link: str) -> DataFrame:
+        parts = placed.where(F.col(link).isNotNull()).groupBy(F.col(link).alias("_value"), "shard").agg(F.count("*").alias("_n"))
+        groups = parts.groupBy("_value").agg(F.sum("_n").alias("_all"), pairs(F.col("_n")).alias("_kept"))
+        return groups.agg(pairs(F.col("_all")).alias("pairs"), F.coalesce(F.sum("_kept"), F.lit(0)).alias("_kept")).select(
+            F.lit(link).alias("link"), "pairs", (F.col("pairs") - F.col("_kept")).cast("decimal(38,0)").alias("cut")
+        )
+
+    return reduce(DataFrame.unionByName, map(counted, link_columns))
