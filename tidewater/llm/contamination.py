@@ -128,6 +128,8 @@ def _near(segment: _Segment, terms: list[int], within: int) -> np.ndarray:
     """Positions of the first term that have all other terms at most ``within`` words away."""
     at = segment.postings(terms[0]).astype(np.int64)
     for term in terms[1:]:
+        if not len(at):
+            break
         doc = np.searchsorted(segment.starts, at, "right")
         low, high = np.maximum(at - within, segment.starts[doc - 1]), np.minimum(at + within, segment.starts[doc] - 1)
         postings = segment.postings(term)
@@ -213,7 +215,8 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc"), batch.column("n_words"), pa.array(hit, pa.int64()), pa.array(items, pa.list_(pa.string())), pa.array(map(len, items), pa.int64()),
-                pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in items], pa.string()), pa.array([n > 0 for n in hit], pa.bool_()), batch.column("near"),
+                pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in items], pa.string()), pa.array([n > 0 for n in hit], pa.bool_()),
+                pa.array([sorted(set(x)) for x in batch.column("near").to_pylist()], pa.list_(pa.string())),
             ],
             ["doc", "n_words", "n_hit", "items", "n_items", "items_sha256", "contaminated", "near"],
         )
@@ -228,8 +231,8 @@ def find_contamination(
     item. Returns doc_id, n_words, n_hit (words inside any occurrence of a passage), items
     (the item_ids with a passage in the document, sorted as strings), n_items,
     items_sha256 (of those ids, joined by commas), contaminated (n_hit > 0) and near: with
-    ``within`` above 0, the items all of whose words stand at most that many words from one
-    occurrence of their rarest word.
+    ``within`` above 0, the item_ids (sorted) all of whose words stand at most that many words
+    from one occurrence of their rarest word, in any order.
 
     NULL texts and texts without words hold and match nothing. An item without item_id
     marks words but is not listed. Rows that repeat a doc_id are judged one by one; exactly

@@ -68,9 +68,10 @@ def remove_repeated_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The words of every document that stand in a passage of ten benchmark words."""
+    """The words of every document that stand in a passage of ten benchmark words, and in ``near``
+    the items whose words all stand within 50 words of each other's rarest one, reworded or not."""
     docs, benchmark = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark).drop("near")
+    return find_contamination(docs, benchmark, within=50)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
