@@ -18,15 +18,15 @@ def remainder(doc_id: str, divisor: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % divisor
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, fit_on: Column, rows: int, longest: int = 1 << 18) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, fit_on: Column, rows: int, longest: int | None = None) -> DataFrame:
     """(text, label) of ``rows`` labelled documents at most, drawn by a hash of their ids.
 
-    ``labels`` is narrowed to ``fit_on`` and to labels 0 and 1. Texts of more than
-    ``longest`` bytes are left out, so that what is drawn has a size bound.
+    ``labels`` is narrowed to ``fit_on`` and to labels 0 and 1. With ``longest``, texts of
+    more bytes are left out: for callers that bring the texts to the driver.
     """
     known = labels.where(fit_on & F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     drawn = known.groupBy("doc_id").agg(F.max(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= longest)
+    texts = docs.select("doc_id", "text").where(F.octet_length("text") <= longest if longest else F.col("text").isNotNull())
     return texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "label")
 
 

@@ -111,7 +111,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_on: Column, rows: int =
     background: bytes of ordinary text in both dictionaries. Without documents of both
     labels every text gets the same score, the share of toxic ones.
     """
-    known = labelled_texts(docs, labels, "toxic", fit_on, rows).toPandas().sort_values("doc_id")
+    known = labelled_texts(docs, labels, "toxic", fit_on, rows, longest=1 << 18).toPandas().sort_values("doc_id")
     texts, y = [t.encode().lower() for t in known["text"]], known["label"].to_numpy(np.float64)
     toxic, ordinary = ([t for t, label in zip(texts, y) if label == side] for side in (1, 0))
     if not toxic or not ordinary:
