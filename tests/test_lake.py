@@ -158,6 +158,15 @@ def test_fact_is_written_where_it_is_made(spark, tiny, scratch):
     assert notification_rows(*inputs, write_tasks=1, rows_per_task=max(1, back.count() // 10)).rdd.getNumPartitions() >= 10
 
 
+def test_rows_written_where_they_are_made_are_not_sorted(spark, scratch):
+    d = datetime.date(2016, 4, 1)
+    write_table(_articles(spark, _article("a", d), _article("b", None), _article("c", d)), scratch, schemas.NEWS, laid_out=True)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert read_table(spark, scratch, schemas.NEWS).count() == 3
+
+
 def test_no_matching_arrivals_give_an_empty_fact(spark):
     empty = [spark.createDataFrame([], s.schema) for s in FACT_INPUTS]
     assert notification_rows(*empty, write_tasks=4).count() == 0
