@@ -167,6 +167,12 @@ def test_rows_written_where_they_are_made_are_not_sorted(spark, scratch):
     assert read_table(spark, scratch, schemas.NEWS).count() == 3
 
 
+def test_digest_rows_come_from_many_tasks(spark, sf):
+    digest = jobs.build_notification_digest(spark, sf)
+    per_task = [r["count"] for r in digest.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 4 and max(per_task) < sum(per_task) / 2
+
+
 def test_no_matching_arrivals_give_an_empty_fact(spark):
     empty = [spark.createDataFrame([], s.schema) for s in FACT_INPUTS]
     assert notification_rows(*empty, write_tasks=4).count() == 0
