@@ -12,7 +12,7 @@ from tidewater import jobs, schemas
 from tidewater.plans import quality
 from tidewater.plans.fact import notification_fact, notification_rows
 from tidewater.plans.lake import (
-    FACT_INPUTS, RawInputs, build_lake, fact_from_lake, recorded_counts, resume_build, verified_counts,
+    FACT_INPUTS, RawInputs, build_lake, digest_from_lake, fact_from_lake, recorded_counts, resume_build, verified_counts,
 )
 from tidewater.sources import raw
 from tidewater.plans.incremental import load_month
@@ -167,10 +167,24 @@ def test_rows_written_where_they_are_made_are_not_sorted(spark, scratch):
     assert read_table(spark, scratch, schemas.NEWS).count() == 3
 
 
-def test_digest_rows_come_from_many_tasks(spark, sf):
-    digest = jobs.build_notification_digest(spark, sf)
-    per_task = [r["count"] for r in digest.groupBy(F.spark_partition_id()).count().collect()]
-    assert len(per_task) > 4 and max(per_task) < sum(per_task) / 2
+def _small_lake(spark, root):
+    """200 travellers of one day and port, with three articles and two demographic rows."""
+    d = datetime.date(2016, 4, 2)
+    rows = {
+        schemas.ARRIVAL: [(i, 2016, 4, 100, 2, "P1", d, None, 1, "S1", "A", "1") for i in range(200)],
+        schemas.TRAVELLER: [(f"{i}.0", 1980, "F", "B2") for i in range(200)],
+        schemas.NEWS: [(k, "s", "t", "l", "ab", d, "x", "u") for k in "abc"],
+        schemas.DEMOGRAPHICS: [("C", "State", 30.0, 1000, "S1", 40_000, i) for i in range(2)],
+        schemas.PORT: [("P1", "C", "S1")],
+    }
+    for spec, values in rows.items():
+        write_table(spark.createDataFrame(values, spec.schema), root, spec)
+
+
+def test_digest_rows_come_from_many_tasks(spark, scratch):
+    _small_lake(spark, scratch)
+    per_task = [r["count"] for r in digest_from_lake(spark, scratch).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1200 and len(per_task) > 4 and max(per_task) < 600
 
 
 def test_no_matching_arrivals_give_an_empty_fact(spark):
