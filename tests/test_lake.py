@@ -3,6 +3,7 @@
 import dataclasses
 import datetime
 import os
+import re
 
 import pytest
 from sqlcheck import normalized
@@ -187,6 +188,22 @@ def test_digest_rows_come_from_many_tasks(spark, scratch):
     assert sum(per_task) == 1200 and len(per_task) > 4 and max(per_task) < 600
 
 
+def test_integrity_compares_counted_values_and_reports_rows(spark, scratch):
+    _small_lake(spark, scratch)
+    write_table(fact_from_lake(spark, scratch), scratch, schemas.NOTIFICATION)
+    write_table(read_table(spark, scratch, schemas.NEWS).where("news_cord_uid != 'a'"), scratch, schemas.NEWS)
+    # As for dimensions that are too large to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        report = quality.referential_integrity(spark, scratch)
+        assert {r.fact_column: r.missing for r in report.collect() if not r.passed} == {"news_cord_uid": 400}
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only counted values meet the dimensions, not each of the fact's rows.
+    assert len(re.findall(r"Join LeftAnti.*\n[\s:+-]*Aggregate", plan)) == 5
+
+
 def test_no_matching_arrivals_give_an_empty_fact(spark):
     empty = [spark.createDataFrame([], s.schema) for s in FACT_INPUTS]
     assert notification_rows(*empty, write_tasks=4).count() == 0
