@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.huffman import Codebook, code_lengths
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import small_batches, stored
 from tidewater.llm.tokens import load, word_tokens
 from tidewater.llm.words import slices, utf8
 from tidewater.session import shuffle_partitions
@@ -78,7 +78,8 @@ def _id_blocks(docs: DataFrame, definition: str, end_id: int, kind: str, block_t
 
     order = F.col("doc_id").asc_nulls_last()
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange(shuffle_partitions(docs.sparkSession), order)
-    return stored(docs.sortWithinPartitions(order, "text").mapInArrow(encode, _BLOCKS), "token-ids", "zstd")
+    with small_batches(docs.sparkSession):
+        return stored(docs.sortWithinPartitions(order, "text").mapInArrow(encode, _BLOCKS), "token-ids", "zstd")
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int, block_tokens: int = 1 << 20) -> None:
@@ -104,7 +105,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(totals[ids])], ["id", "n"])
 
     # One row for each id of the vocabulary at most.
-    counts = plain.select("payload").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas().sort_values("id")
+    with small_batches(spark):
+        counts = plain.select("payload").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas().sort_values("id")
     ids, lengths = counts["id"].to_numpy(np.int64), code_lengths(counts["n"].to_numpy(np.int64), LONGEST)
     spark.createDataFrame(pd.DataFrame({"id": ids, "bits": lengths}), "id bigint, bits bigint").coalesce(1).write.parquet(f"{path}/codebook")
     code = spark.sparkContext.broadcast((ids.tobytes(), lengths.tobytes()))
@@ -117,7 +119,8 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
                 payload, offsets = book.pack(np.frombuffer(values[-1], kind), EVERY)
                 yield _row(_BLOCKS, [*values[:-2], offsets.astype("<i8").tobytes(), payload])
 
-    plain.mapInArrow(pack, _BLOCKS).write.parquet(f"{path}/blocks", compression="uncompressed")
+    with small_batches(spark):
+        plain.mapInArrow(pack, _BLOCKS).write.parquet(f"{path}/blocks", compression="uncompressed")
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -148,4 +151,9 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                     columns.append(pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids.astype(np.int64))))
                 yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
 
-    return placed.select("first", "n_tokens", "doc_ids", "lengths", "offsets", "payload").mapInArrow(decode, schema)
+    decoded = placed.select("first", "n_tokens", "doc_ids", "lengths", "offsets", "payload").mapInArrow(decode, schema)
+    if with_ids:
+        return decoded
+    # A few numbers for each document: kept at once, so that the files are read in small batches.
+    with small_batches(spark):
+        return stored(decoded, "token-digests")
