@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.huffman import Codebook, code_lengths
-from tidewater.llm.tables import small_batches, stored
+from tidewater.llm.tables import LARGE_ROWS, small_batches, stored
 from tidewater.llm.tokens import load, word_tokens
 from tidewater.llm.words import slices, utf8
 from tidewater.session import shuffle_partitions
@@ -79,7 +79,7 @@ def _id_blocks(docs: DataFrame, definition: str, end_id: int, kind: str, block_t
     order = F.col("doc_id").asc_nulls_last()
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange(shuffle_partitions(docs.sparkSession), order)
     with small_batches(docs.sparkSession):
-        return stored(docs.sortWithinPartitions(order, "text").mapInArrow(encode, _BLOCKS), "token-ids", "zstd")
+        return stored(docs.sortWithinPartitions(order, "text").mapInArrow(encode, _BLOCKS), "token-ids", "zstd", LARGE_ROWS)
 
 
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int, block_tokens: int = 1 << 20) -> None:
@@ -120,7 +120,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int,
                 yield _row(_BLOCKS, [*values[:-2], offsets.astype("<i8").tobytes(), payload])
 
     with small_batches(spark):
-        plain.mapInArrow(pack, _BLOCKS).write.parquet(f"{path}/blocks", compression="uncompressed")
+        plain.mapInArrow(pack, _BLOCKS).write.options(**LARGE_ROWS).parquet(f"{path}/blocks", compression="uncompressed")
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
