@@ -2,6 +2,8 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from tidewater import schemas
 from tidewater.plans.visitors import broadcast_latest_news, travellers_present_by_state
 
@@ -31,6 +33,20 @@ def test_latest_news_takes_ties_by_id_and_skips_days_before_the_first_article(sp
     assert sent(9) == {2: ["old"], 3: ["a", "b", "c", "old"], 4: ["a", "b", "c", "old"], 5: ["next", "a", "b", "c", "old"]}
 
 
+def test_each_article_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        read.add(1)
+        return key
+
+    articles = [(k, "s", None, "l", None, day(d), "x", "u") for k, d in [("a", 1), ("b", 2), ("c", 2)]]
+    news = spark.createDataFrame(articles, schemas.NEWS.schema).withColumn("news_cord_uid", counted("news_cord_uid"))
+    assert broadcast_latest_news(arrivals(spark, (1, 2, None, "S")), news).count() == 3
+    assert read.value == 3
+
+
 def test_visitors_stay_until_their_departure_day_ends(spark):
     came = arrivals(
         spark, (1, 1, 2, "A"), (2, 1, None, "A"), (3, 4, 4, "B"), (4, 5, 3, "B"), (5, None, 9, "B"), (6, 2, 7, None), (7, 9, None, "C")

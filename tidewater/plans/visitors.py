@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import checked_join
 from tidewater.plans.dimensions import ARRIVAL_DIMENSION_SQL, NEWS_DIMENSION_SQL
+from tidewater.session import checkpoint_dir
 
 _ARTICLE = ["news_cord_uid", "news_publish_time", "news_title", "news_url"]
 
@@ -22,7 +23,9 @@ def latest_news_by_day(days: DataFrame, news: DataFrame, n: int = 5) -> DataFram
     dated = news.where(F.col("news_publish_time").isNotNull()).select(*_ARTICLE)
     first = dated.withColumn("_place", F.row_number().over(newest)).where(F.col("_place") <= n)
     oldest_first = Window.orderBy(F.col("news_publish_time").asc(), F.col("_place").desc())
-    numbered = first.withColumn("_number", F.row_number().over(oldest_first)).drop("_place")
+    # Used several times; kept so that the news table, with its folder for each day, is read once.
+    checkpoint_dir(news.sparkSession)
+    numbered = first.withColumn("_number", F.row_number().over(oldest_first)).drop("_place").checkpoint()
 
     # The number of the last article up to each day, carried forward over the calendar.
     published = numbered.groupBy(F.col("news_publish_time").alias("day")).agg(F.max("_number").alias("_last"))
